@@ -106,12 +106,6 @@ def balanced_sample(spark: SparkSession, tables_dir: str, split: str = "training
     return splits.balanced_sample(rows, "label", n, seed).select("draw_no", "path", "label")
 
 
-def random_split_rows(spark: SparkSession, tables_dir: str, seed: int = 11) -> DataFrame:
-    """Questions split at random into training (0.7) and test (0.3)."""
-    q = read_table(spark, tables_dir, "vqa_questions").select("split", "pos")
-    return splits.random_split(q, {"training": 0.7, "test": 0.3}, seed)
-
-
 # ---------------------------------------------------------------- reference SQL
 
 LABELLED_SQL = r"""

@@ -64,7 +64,8 @@ def test_balanced_sample_negative_returns_all(spark, sf001):
 
 
 def test_random_split_shares(spark, sf001):
-    parts = P.random_split_rows(spark, sf001)
+    from tessera.plans import qa
+    parts = qa.random_split_rows(spark, sf001)
     n = parts.count()
     share = parts.filter("part = 'training'").count() / n
     assert abs(share - 0.7) <= 4 * math.sqrt(0.7 * 0.3 / n) + 1 / n
