@@ -14,7 +14,7 @@ import os
 
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import CountVectorizer, VectorAssembler
+from pyspark.ml.feature import CountVectorizer, VectorAssembler, VectorSizeHint
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -222,14 +222,15 @@ def qa_answer_model(spark: SparkSession, tables_dir: str, max_iter: int = 60, re
     out = output_dir(spark, "qa_answer_model", out_dir)
     built = build_dataset(spark, tables_dir)
     feats = attach_features(spark, tables_dir, strict=False, out_dir=out)
+    words = question_tokens(spark, tables_dir).select("split", "pos", F.col("tokens").alias("words"))
     data = (built["examples"].join(feats.select("split", "pos", "embedding"), ["split", "pos"])
-            .withColumn("words", F.transform(F.filter("question_ids", lambda i: i > 0),
-                                             lambda i: i.cast("string")))
+            .join(words, ["split", "pos"])
             .withColumn("emb", array_to_vector(F.col("embedding").cast("array<double>")))
             .withColumn("label", F.col("answer_id").cast("double")))
     train = data.filter(F.col("split") == "train").cache()
     pipeline = Pipeline(stages=[
         CountVectorizer(inputCol="words", outputCol="bow", minDF=1.0),
+        VectorSizeHint(inputCol="emb", size=WIDTH, handleInvalid="error"),
         VectorAssembler(inputCols=["bow", "emb"], outputCol="fv"),
         LogisticRegression(featuresCol="fv", labelCol="label", family="multinomial",
                            maxIter=max_iter, regParam=reg),
