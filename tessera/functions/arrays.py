@@ -30,7 +30,10 @@ def all_numbers(tokens) -> Column:
 
 
 def to_doubles(tokens) -> Column:
-    return F.transform(_c(tokens), lambda x: x.cast("double"))
+    """Number literals as doubles.  ``try_cast`` keeps the expression safe
+    even when Spark evaluates it ahead of the validity filter (common
+    subexpressions are computed before the predicate that guards them)."""
+    return F.transform(_c(tokens), lambda x: x.try_cast("double"))
 
 
 def has_nan(values) -> Column:

@@ -213,11 +213,13 @@ def random_split_rows(spark: SparkSession, tables_dir: str, seed: int = 11) -> D
     return random_split(q, {"training": 0.7, "test": 0.3}, seed)
 
 
-def qa_answer_model(spark: SparkSession, tables_dir: str, max_iter: int = 60, reg: float = 0.01,
-                    out_dir: str | None = None) -> DataFrame:
+def qa_answer_model(spark: SparkSession, tables_dir: str, max_iter: int = 40, reg: float = 0.01,
+                    max_tokens: int = 1000, out_dir: str | None = None) -> DataFrame:
     """Bag of question tokens plus the image embedding into a multinomial
     logistic regression over answer ids, trained on 'train'; predictions for
-    every 'val' example.  The model is saved with both vocabularies and the
+    every 'val' example.  Coefficients grow as answers x features, so the
+    bag keeps the ``max_tokens`` most frequent tokens seen at least twice.
+    The model is saved with both vocabularies and the
     batch mean accuracy on val is written."""
     out = output_dir(spark, "qa_answer_model", out_dir)
     built = build_dataset(spark, tables_dir)
@@ -229,7 +231,7 @@ def qa_answer_model(spark: SparkSession, tables_dir: str, max_iter: int = 60, re
             .withColumn("label", F.col("answer_id").cast("double")))
     train = data.filter(F.col("split") == "train").cache()
     pipeline = Pipeline(stages=[
-        CountVectorizer(inputCol="words", outputCol="bow", minDF=1.0),
+        CountVectorizer(inputCol="words", outputCol="bow", minDF=2.0, vocabSize=max_tokens),
         VectorSizeHint(inputCol="emb", size=WIDTH, handleInvalid="error"),
         VectorAssembler(inputCols=["bow", "emb"], outputCol="fv"),
         LogisticRegression(featuresCol="fv", labelCol="label", family="multinomial",

@@ -6,8 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tessera.operators import text as T
 from tessera.plans.common import output_dir, sub
-from tessera.session import checkpointed
-from tessera.sources.sinks import pair_line, write_lines
+from tessera.sources.sinks import pair_line
 from tessera.tables import read_table
 
 
@@ -16,9 +15,11 @@ def word_length_report(spark: SparkSession, tables_dir: str, out_dir: str | None
     and written as '(word,total)' lines in rank order."""
     docs = read_table(spark, tables_dir, "documents").select("text")
     totals = T.word_length_totals(docs, "text")
-    ranked = checkpointed(T.rank_by_total(totals, "total_length", "word"))
-    write_lines(ranked, pair_line("word", "total_length"),
-                sub(output_dir(spark, "word_length_report", out_dir), "lines"), order=["rank"])
+    ranked = T.rank_by_total(totals, "total_length", "word")
+    # The ranks come from range partitions in rank order, so sorting inside
+    # each partition already writes the part files in rank order.
+    (ranked.sortWithinPartitions("rank").select(pair_line("word", "total_length").alias("value"))
+     .write.mode("overwrite").text(sub(output_dir(spark, "word_length_report", out_dir), "lines")))
     return ranked.select("word", "total_length", "rank")
 
 

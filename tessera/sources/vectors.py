@@ -46,7 +46,7 @@ def parse_labeled_vectors(lines: DataFrame, prefixes) -> tuple[DataFrame, DataFr
     parsed = (df.withColumn("_tokens", tokens)
               .withColumn("_ok", (comma > 0) & A.is_number(label_txt) & A.all_numbers("_tokens")))
     rows = parsed.filter("_ok").select(
-        "path", "line_no", label_txt.cast("double").alias("label"),
+        "path", "line_no", label_txt.try_cast("double").alias("label"),
         A.to_doubles("_tokens").alias("features"))
     return rows, _quarantine(parsed, "_ok", "not a labelled vector")
 
@@ -87,5 +87,6 @@ def parse_numeric_table(lines: DataFrame, prefixes, target: str = "medv",
         feats = F.concat(F.array(F.lit(1.0)), feats)
     rows = parsed.filter("_ok").select(
         "path", "line_no", feats.alias("features"),
-        F.element_at(values, tpos.cast("int")).alias("target"))
+        F.when(tpos > 0, F.try_element_at(values, F.greatest(tpos, F.lit(1)).cast("int")))
+        .alias("target"))
     return rows, _quarantine(parsed, "_ok", "not a complete numeric row")

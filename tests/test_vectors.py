@@ -103,3 +103,27 @@ def test_group_votes_sum_to_100(spark, sf001):
 def test_sql_views_exist(sf001):
     con = duck(sf001)
     assert con.execute("SELECT count(*) FROM vector_lines").fetchall()[0][0] > 0
+
+
+def test_forest_prefix_votes_match_spark_forest(spark, sf001):
+    from pyspark.ml.classification import RandomForestClassifier
+    data = V.M.with_vectors(V.histogram_rows(spark, sf001))
+    rf = RandomForestClassifier(featuresCol="fv", labelCol="label", numTrees=6, maxDepth=4, seed=3).fit(data)
+    accs = V.M._prefix_accuracies(rf, data, [6])
+    direct = V.M.accuracy(V.M.predictions(rf, data, ["label"]))
+    assert accs[6] == pytest.approx(direct)
+
+
+def test_forest_grid_has_one_chosen_first_best(spark, sf001):
+    grid = V.forest_grid_tuning(spark, sf001).collect()
+    assert len(grid) == 224
+    chosen = [r for r in grid if r["chosen"]]
+    assert len(chosen) == 1
+    best = max(r["accuracy"] for r in grid)
+    assert chosen[0]["accuracy"] == best
+    order = V.M.forest_grid()
+    first = next(i for i, p in enumerate(order)
+                 if [r for r in grid if (r["num_trees"], r["feature_subset"], r["impurity"], r["max_depth"])
+                     == (p["num_trees"], p["feature_subset"], p["impurity"], p["max_depth"])][0]["accuracy"] == best)
+    p = order[first]
+    assert (chosen[0]["num_trees"], chosen[0]["max_depth"]) == (p["num_trees"], p["max_depth"])
