@@ -7,13 +7,13 @@ from pyspark.sql import DataFrame, SparkSession
 from tessera.operators import text as T
 from tessera.plans.common import output_dir, sub
 from tessera.sources.sinks import pair_line
-from tessera.tables import read_table
+from tessera.tables import read_table, spread
 
 
 def word_length_report(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Total length per word over ``documents.text``, ranked largest first,
     and written as '(word,total)' lines in rank order."""
-    docs = read_table(spark, tables_dir, "documents").select("text")
+    docs = spread(read_table(spark, tables_dir, "documents").select("text"))
     totals = T.word_length_totals(docs, "text")
     ranked = T.rank_by_total(totals, "total_length", "word")
     # The ranks come from range partitions in rank order, so sorting inside
