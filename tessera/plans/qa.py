@@ -213,7 +213,7 @@ def random_split_rows(spark: SparkSession, tables_dir: str, seed: int = 11) -> D
     return random_split(q, {"training": 0.7, "test": 0.3}, seed)
 
 
-def qa_answer_model(spark: SparkSession, tables_dir: str, max_iter: int = 40, reg: float = 0.01,
+def qa_answer_model(spark: SparkSession, tables_dir: str, max_iter: int = 20, reg: float = 0.01,
                     max_tokens: int = 1000, out_dir: str | None = None) -> DataFrame:
     """Bag of question tokens plus the image embedding into a multinomial
     logistic regression over answer ids, trained on 'train'; predictions for
