@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tessera.operators.ordinals import row_numbers
+from tessera.session import checkpointed
 
 BLOCK = 4096
 _PAIR_KEYS = ["video_id", "pair_no", "qc", "rc"]
@@ -72,7 +73,7 @@ def match_adjacent_frames(keypoints: DataFrame, ratio: float, block: int = BLOCK
     pairs = frame_pairs(kp).withColumn(
         "nqc", F.greatest(F.lit(1), F.ceil(F.col("nq") / block)).cast("int")).withColumn(
         "nrc", F.greatest(F.lit(1), F.ceil(F.col("nr") / block)).cast("int"))
-    pairs = pairs.cache()
+    pairs = checkpointed(pairs)
     plan = pairs.select("video_id", "pair_no", "frame_no", "next_frame_no", "nqc", "nrc")
     q = (kp.join(plan.drop("next_frame_no"), ["video_id", "frame_no"])
          .withColumn("qc", F.pmod("keypoint_no", "nqc"))

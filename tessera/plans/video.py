@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tessera.operators import video as V
 from tessera.plans.common import output_dir, sub
+from tessera.session import checkpointed
 from tessera.tables import read_table
 
 RATIO = 0.5
@@ -25,7 +26,10 @@ def video_keyframes(spark: SparkSession, tables_dir: str, ratio: float = RATIO,
     """Keyframes where consecutive frames stop sharing features; each is
     exported with its keypoints under the name '<pair_no>_<ratio>'."""
     kp = read_table(spark, tables_dir, "video_keypoints")
-    keys = V.select_keyframes(V.match_adjacent_frames(kp, ratio), threshold).cache()
+    # One row per frame pair; materialized once because the per-video maximum
+    # and the keyframe rows both read it.
+    matches = checkpointed(V.match_adjacent_frames(kp, ratio))
+    keys = checkpointed(V.select_keyframes(matches, threshold))
     named = keys.withColumn("name", F.concat_ws("_", F.col("pair_no").cast("string"),
                                                 F.coalesce(F.col("ratio").cast("string"), F.lit("null"))))
     export = V.unique_keypoints(kp).join(named.select("video_id", "frame_no", "name"),
