@@ -213,6 +213,15 @@ def random_split_rows(spark: SparkSession, tables_dir: str, seed: int = 11) -> D
     return random_split(q, {"training": 0.7, "test": 0.3}, seed)
 
 
+def answer_model_path(spark: SparkSession, tables_dir: str, max_iter: int = 20, reg: float = 0.01,
+                      max_tokens: int = 1000) -> str:
+    """Registry folder of the answer model trained on these tables with these
+    settings (the pipeline in ``model``, its vocabularies beside it)."""
+    params = {"tables": os.path.abspath(tables_dir), "max_iter": max_iter, "reg": reg,
+              "max_tokens": max_tokens, "version": STAGE_VERSION}
+    return _stage_dir(spark, "qa_answer_model", params)
+
+
 def qa_answer_model(spark: SparkSession, tables_dir: str, max_iter: int = 20, reg: float = 0.01,
                     max_tokens: int = 1000, out_dir: str | None = None) -> DataFrame:
     """Bag of question tokens plus the image embedding into a multinomial
@@ -238,9 +247,11 @@ def qa_answer_model(spark: SparkSession, tables_dir: str, max_iter: int = 20, re
                            maxIter=max_iter, regParam=reg),
     ])
     model = pipeline.fit(train)
-    model.write().overwrite().save(sub(out, "model"))
-    built["answers"].write.mode("overwrite").parquet(sub(out, "answer_vocabulary"))
-    built["tokens"].write.mode("overwrite").parquet(sub(out, "question_vocabulary"))
+    registry = answer_model_path(spark, tables_dir, max_iter, reg, max_tokens)
+    for folder in (out, registry):
+        model.write().overwrite().save(sub(folder, "model"))
+        built["answers"].write.mode("overwrite").parquet(sub(folder, "answer_vocabulary"))
+        built["tokens"].write.mode("overwrite").parquet(sub(folder, "question_vocabulary"))
     pred = model.transform(data.filter(F.col("split") == "val")).select(
         "pos", "answer_id", F.col("prediction").cast("int").alias("prediction"))
     pred = write_parquet(pred, sub(out, "predictions"))
