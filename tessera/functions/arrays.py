@@ -104,3 +104,9 @@ def join_vector(values, sep: str = " ", trailing: bool = True) -> Column:
     followed by the separator, as saved vector files are."""
     txt = F.array_join(F.transform(_c(values), lambda x: x.cast("string")), sep)
     return F.concat(txt, F.lit(sep)) if trailing else txt
+
+
+def assemble(cols, bias: bool = False) -> Column:
+    """Pack numeric columns into one array<double>, after a leading 1.0 when ``bias``."""
+    values = [_c(c).cast("double") for c in cols]
+    return F.array(*([F.lit(1.0)] if bias else []), *values)

@@ -55,3 +55,16 @@ def attach(examples: DataFrame, embeddings: DataFrame, key: str = "image_id") ->
     """Left join of examples to one embedding per key; unmatched rows keep a
     null embedding for the caller to fail on or quarantine."""
     return examples.join(embeddings.select(key, "embedding"), key, "left")
+
+
+def vector_summary(df: DataFrame, group: str = "model_id", col: str = "embedding") -> DataFrame:
+    """Per group, over every element of every vector: count of vectors and
+    values, mean, population standard deviation, minimum and maximum.  One
+    explode feeds partial aggregates, so a group holding most vectors is
+    summed map-side."""
+    flat = df.select(group, F.posexplode_outer(F.col(col).cast("array<double>")).alias("pos", "x"))
+    return flat.groupBy(group).agg(
+        F.count_if(F.col("pos").isNull() | (F.col("pos") == 0)).alias("n_vectors"),
+        F.count("x").alias("n_values"),
+        F.avg("x").alias("mean"), F.stddev_pop("x").alias("stddev"),
+        F.min("x").alias("min"), F.max("x").alias("max"))

@@ -19,6 +19,16 @@ from tessera.operators.ordinals import row_numbers
 UNK = "UNK"
 
 
+def union_splits(**frames: DataFrame) -> DataFrame:
+    """Training, validation (or any named) record sets as one table with a
+    ``split`` column; duplicates are kept."""
+    out = None
+    for name, df in frames.items():
+        tagged = df.withColumn("split", F.lit(name))
+        out = tagged if out is None else out.unionByName(tagged, allowMissingColumns=True)
+    return out
+
+
 def pair_questions_answers(questions: DataFrame, annotations: DataFrame) -> DataFrame:
     """Question and annotation rows matched on (split, pos)."""
     q = questions.select("split", "pos", "question_id", "question")

@@ -206,6 +206,15 @@ def embedding_cache_gaps(spark: SparkSession, tables_dir: str, model_id: str = M
     return FS.cache_gaps(images, store, model_id, width)
 
 
+def vector_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Value statistics of the stored embeddings per model; vectors that are
+    null or hold a NaN are left out, copies count."""
+    from tessera.functions.arrays import has_nan
+    store = read_table(spark, tables_dir, "image_embeddings").select("model_id", "embedding")
+    ok = store.filter(F.col("embedding").isNotNull() & ~has_nan("embedding"))
+    return FS.vector_summary(ok, "model_id", "embedding")
+
+
 def random_split_rows(spark: SparkSession, tables_dir: str, seed: int = 11) -> DataFrame:
     """Questions split at random into training (0.7) and test (0.3)."""
     from tessera.operators.splits import random_split
@@ -355,6 +364,21 @@ SELECT 'all', count(*), count(*) FILTER (WHERE known), (count(*) FILTER (WHERE k
 FROM flagged
 """
 
+VECTOR_SUMMARY_SQL = """
+WITH v AS (
+    SELECT model_id, embedding FROM image_embeddings
+    WHERE embedding IS NOT NULL AND len(list_filter(embedding, lambda x: isnan(x))) = 0
+),
+n AS (SELECT model_id, count(*) AS n_vectors FROM v GROUP BY model_id),
+s AS (
+    SELECT model_id, count(x) AS n_values, avg(x) AS mean, stddev_pop(x) AS stddev,
+           min(x) AS min, max(x) AS max
+    FROM (SELECT model_id, CAST(unnest(embedding) AS DOUBLE) AS x FROM v) GROUP BY model_id
+)
+SELECT n.model_id, n.n_vectors, s.n_values, s.mean, s.stddev, s.min, s.max
+FROM n JOIN s ON s.model_id = n.model_id
+"""
+
 EMBEDDING_CACHE_GAPS_SQL = """
 WITH imgs AS (SELECT DISTINCT image_id FROM vqa_questions),
 rows AS (

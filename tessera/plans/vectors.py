@@ -138,13 +138,9 @@ def standardized_regression(spark: SparkSession, tables_dir: str, out_dir: str |
     stores.save_model(model, [], sub(out, "model"))
     _curve(spark, model.summary.objectiveHistory).write.mode("overwrite").parquet(sub(out, "loss"))
 
-    def mse(df, name):
-        return model.transform(df).select(
-            F.lit(name).alias("split"),
-            ((F.col("label") - F.col("prediction")) ** 2).alias("r2"))
-
-    both = mse(train, "training").unionByName(mse(test, "test"))
-    result = both.groupBy("split").agg(F.count(F.lit(1)).alias("n_rows"), F.avg("r2").alias("mse"))
+    both = (model.transform(train).withColumn("split", F.lit("training"))
+            .unionByName(model.transform(test).withColumn("split", F.lit("test"))))
+    result = M.mean_squared_error(both, by="split")
     result = write_parquet(result, sub(out, "errors"))
     cached.unpersist()
     return result.select("split", "n_rows", "mse")

@@ -15,6 +15,7 @@ CASES = [
     (P.distinct_qa_images, P.DISTINCT_QA_IMAGES_SQL),
     (P.answer_coverage, P.ANSWER_COVERAGE_SQL),
     (P.embedding_cache_gaps, P.EMBEDDING_CACHE_GAPS_SQL),
+    (P.vector_summary, P.VECTOR_SUMMARY_SQL),
 ]
 
 
