@@ -49,6 +49,15 @@ def test_standardized_regression_reaches_least_squares(spark, sf001):
     res = {r["split"]: r for r in V.standardized_regression(spark, sf001).collect()}
     assert set(res) == {"training", "test"}
     assert res["training"]["n_rows"] > res["test"]["n_rows"] > 0
+    model, train, _, cached = V._standardized_fit(spark, sf001)
+    rows = train.select("features", "label").collect()
+    x = np.array([[1.0, *r["features"]] for r in rows])
+    y = np.array([r["label"] for r in rows])
+    w, *_ = np.linalg.lstsq(x, y, rcond=None)
+    best = float(np.mean((y - x @ w) ** 2))
+    got = V.M.mean_squared_error(model.transform(train)).first()["mse"]
+    assert got == pytest.approx(best, rel=1e-6)
+    cached.unpersist()
 
 
 # The 30 histogram lines at sf0.01 are too few for a single depth-5 tree to
