@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tessera.functions.text import space_words
 from tessera.operators.ordinals import row_numbers
 
 
@@ -16,7 +15,11 @@ def word_length_totals(df: DataFrame, text: str = "text") -> DataFrame:
     the length is applied once per distinct word, so a very common word costs
     no more than a rare one after the partial aggregation.
     """
-    words = df.select(F.explode(space_words(text)).alias("word"))
+    # Cutting lines at \n, \r\n or \r and then splitting on single spaces,
+    # dropping empty words, leaves the maximal runs of characters other than
+    # space, CR and LF; one split on those characters gives the same words.
+    words = (df.select(F.explode(F.split(F.col(text), "[ \r\n]")).alias("word"))
+             .filter(F.col("word") != ""))
     return (words.groupBy("word").agg(F.count(F.lit(1)).alias("n"))
             .select("word", (F.col("n") * F.length("word")).cast("long").alias("total_length")))
 
