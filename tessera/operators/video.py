@@ -4,7 +4,7 @@ Matching counts, for each keypoint of frame i, whether its nearest keypoint
 in the next present frame is clearly closer than the second nearest
 (d1 < ratio * d2, Lowe's ratio test).  The work for one frame pair is split
 into blocks of at most ``block`` keypoints on each side; every (pair, query
-block, reference block) is one cogroup scored with a NumPy distance matrix
+block, next-frame block) is one cogroup scored with a NumPy distance matrix
 that returns the two best distances per query keypoint, and a second,
 per-keypoint aggregation merges the blocks.  So a frame with very many
 keypoints is spread over many tasks and no row per keypoint pair is written.

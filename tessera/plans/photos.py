@@ -106,7 +106,7 @@ def balanced_sample(spark: SparkSession, tables_dir: str, split: str = "training
     return splits.balanced_sample(rows, "label", n, seed).select("draw_no", "path", "label")
 
 
-# ---------------------------------------------------------------- reference SQL
+# ------------------------------------------------------ the same results in SQL
 
 LABELLED_SQL = r"""
 WITH classes AS (

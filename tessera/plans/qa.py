@@ -271,7 +271,7 @@ def qa_answer_model(spark: SparkSession, tables_dir: str, max_iter: int = 20, re
     return pred
 
 
-# ---------------------------------------------------------------- reference SQL
+# ------------------------------------------------------ the same results in SQL
 
 QA_PAIRS_SQL = """
 SELECT q.split, q.pos, q.question_id, a.image_id, q.question, a.multiple_choice_answer AS answer

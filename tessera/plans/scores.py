@@ -102,7 +102,7 @@ def value_histogram(spark: SparkSession, tables_dir: str, bins: int = 10) -> Dat
     return S.value_histogram(values, "value", bins)
 
 
-# ---------------------------------------------------------------- reference SQL
+# ------------------------------------------------------ the same results in SQL
 
 SCORED_SQL = """
 WITH labels AS (

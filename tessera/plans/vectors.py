@@ -280,7 +280,7 @@ def model_batch_scoring(spark: SparkSession, tables_dir: str, out_dir: str | Non
     return write_parquet(scored, sub(out, "scored"))
 
 
-# ---------------------------------------------------------------- reference SQL
+# ------------------------------------------------------ the same results in SQL
 
 _NUM = r"[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?"
 _TRIM = r"^[ \t\r]+|[ \t\r]+$"

@@ -44,7 +44,7 @@ def keyframe_tag_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return V.summarize_tags(read_table(spark, tables_dir, "frame_tags"))
 
 
-# ---------------------------------------------------------------- reference SQL
+# ------------------------------------------------------ the same results in SQL
 
 MATCHES_SQL = """
 WITH kp AS (
