@@ -4,15 +4,19 @@
   answer history rows, once per request, in a checkpointed Parquet sink
   partitioned by day.
 * ``daily_counts_stream``: synced phone history -> per-day question counts,
-  kept current as rows arrive; unreadable days go to a quarantine sink.
+  kept current as rows arrive; unreadable days go to a quarantine table.
 * ``answer_request_stream``: question requests -> answers from a saved
   question answering pipeline, logged with their own answer.
 
 All read Parquet files dropped into a folder, in arrival order.  Copies are
-dropped with ``dropDuplicatesWithinWatermark`` on the entry key, so state
-stays bounded by the watermark delay; sinks and state live under the
-checkpoint folder, so a stopped job resumes where it stopped without
-counting anything twice.
+dropped on the entry key.  For the request streams, by default the key state is kept for good, so a
+copy that comes back months later still counts once and late rows are never
+dropped; the state then grows with the number of distinct entries, which is
+what the RocksDB state store provider is for on a cluster.  A ``retention``
+delay bounds the state instead (``dropDuplicatesWithinWatermark``), for
+callers who accept that copies arriving later than that may count again.
+Sinks and state live under the checkpoint folder, so a stopped job resumes
+where it stopped without counting anything twice.
 """
 
 from __future__ import annotations
@@ -28,7 +32,11 @@ from pyspark.sql.streaming import StreamingQuery
 from tessera.functions.text import regex_tokens
 from tessera.operators import history as H
 
-DELAY = "30 days"
+
+def _once(df: DataFrame, keys: list[str], ts: str, retention: str | None) -> DataFrame:
+    if retention is None:
+        return df.dropDuplicates(keys)
+    return df.withWatermark(ts, retention).dropDuplicatesWithinWatermark(keys)
 
 
 def _source(spark: SparkSession, source_dir: str, schema=None, files_per_batch: int = 1) -> DataFrame:
@@ -42,12 +50,13 @@ def _trigger(writer, available_now: bool):
 
 
 def request_log_stream(spark: SparkSession, source_dir: str, sink_dir: str, checkpoint_dir: str,
-                       delay: str = DELAY, available_now: bool = True, schema=None) -> StreamingQuery:
+                       retention: str | None = None, available_now: bool = True,
+                       schema=None) -> StreamingQuery:
     """Answered question requests (endpoint '/', status 200, a question) as
-    history rows, appended to ``sink_dir`` partitioned by asked_on.  Late
-    rows are kept while they are within ``delay`` of the newest receipt."""
+    history rows, appended to ``sink_dir`` partitioned by asked_on, once per
+    request id; late-logged requests are kept."""
     requests = _source(spark, source_dir, schema)
-    once = requests.withWatermark("received_at", delay).dropDuplicatesWithinWatermark(["request_id"])
+    once = _once(requests, ["request_id"], "received_at", retention)
     rows = H.qualifying_questions(H.parse_request_fields(once))
     writer = (rows.writeStream.format("parquet").outputMode("append")
               .option("path", sink_dir).option("checkpointLocation", checkpoint_dir)
@@ -55,48 +64,60 @@ def request_log_stream(spark: SparkSession, source_dir: str, sink_dir: str, chec
     return _trigger(writer, available_now).start()
 
 
-def _write_counts(counts_dir: str):
-    def write(batch: DataFrame, batch_id: int) -> None:
-        (batch.withColumn("batch_id", F.lit(batch_id).cast("long"))
-         .write.mode("overwrite").parquet(os.path.join(counts_dir, f"batch_id={batch_id}")))
-    return write
+def _count_batch(spark: SparkSession, counts_dir: str, quarantine_dir: str, entries_dir: str):
+    """One micro-batch of history rows: keep each entry's earliest copy,
+    drop entries already taken by an earlier batch, and write this batch's
+    new entries, quarantined rows and per-day count deltas, each into a
+    folder named by the batch id (a replayed batch rewrites only its own)."""
+    from tessera.sources.stores import path_exists
+
+    def run(batch: DataFrame, batch_id: int) -> None:
+        fresh = H.earliest_copies(batch)
+        if path_exists(spark, entries_dir):
+            seen = (spark.read.parquet(entries_dir)
+                    .filter(F.col("batch_id") < batch_id).select(*H.ENTRY_KEY))
+            fresh = fresh.join(seen, H.ENTRY_KEY, "left_anti")
+        fresh = fresh.withColumn("asked_on", H.parse_day("day")).persist()
+        part = f"batch_id={batch_id}"
+        fresh.select(*H.ENTRY_KEY, "asked_on").write.mode("overwrite").parquet(
+            os.path.join(entries_dir, part))
+        fresh.filter(F.col("asked_on").isNull()).drop("asked_on").write.mode("overwrite").parquet(
+            os.path.join(quarantine_dir, part))
+        (fresh.filter(F.col("asked_on").isNotNull()).groupBy("asked_on")
+         .agg(F.count("question").alias("n_questions"))
+         .write.mode("overwrite").parquet(os.path.join(counts_dir, part)))
+        fresh.unpersist()
+    return run
 
 
 def daily_counts_stream(spark: SparkSession, source_dir: str, counts_dir: str, quarantine_dir: str,
-                        checkpoint_dir: str, delay: str = DELAY, available_now: bool = True,
+                        checkpoint_dir: str, available_now: bool = True,
                         schema=None) -> list[StreamingQuery]:
     """Per-day question counts of the synced history, kept current.
 
-    Each micro-batch writes the days it changed, tagged with its batch id,
-    into its own folder (a replayed batch rewrites only its own folder);
-    ``current_daily_counts`` reads the latest count of every day."""
+    The stream is read in sync order; each entry (device_id, row_id) counts
+    once, with its earliest copy, however late another copy arrives.  The
+    entries taken so far live as a table under the checkpoint folder, so
+    the job keeps no unbounded in-memory state and a restart resumes from
+    the last committed batch.  ``current_daily_counts`` sums the deltas."""
     history = _source(spark, source_dir, schema)
-    once = (history.withWatermark("synced_at", delay)
-            .dropDuplicatesWithinWatermark(H.ENTRY_KEY)
-            .withColumn("asked_on", H.parse_day("day")))
-    bad = once.filter(F.col("asked_on").isNull()).select(
-        *H.ENTRY_KEY, "question", "answer", "image_name", "day", "synced_at")
-    quarantine = (bad.writeStream.format("parquet").outputMode("append")
-                  .option("path", quarantine_dir)
-                  .option("checkpointLocation", os.path.join(checkpoint_dir, "quarantine")))
-    counts = (once.filter(F.col("asked_on").isNotNull()).groupBy("asked_on")
-              .agg(F.count("question").alias("n_questions")))
-    counter = (counts.writeStream.outputMode("update").foreachBatch(_write_counts(counts_dir))
-               .option("checkpointLocation", os.path.join(checkpoint_dir, "counts")))
-    return [_trigger(quarantine, available_now).start(), _trigger(counter, available_now).start()]
+    writer = (history.writeStream.foreachBatch(
+        _count_batch(spark, counts_dir, quarantine_dir, os.path.join(checkpoint_dir, "entries")))
+        .option("checkpointLocation", os.path.join(checkpoint_dir, "counts")))
+    return [_trigger(writer, available_now).start()]
 
 
 def current_daily_counts(spark: SparkSession, counts_dir: str) -> DataFrame:
-    """The latest count of every day written by ``daily_counts_stream``."""
+    """The current count of every day written by ``daily_counts_stream``."""
     rows = spark.read.parquet(counts_dir)
-    latest = rows.groupBy("asked_on").agg(F.max(F.struct("batch_id", "n_questions")).alias("b"))
-    return latest.select("asked_on", F.col("b.n_questions").alias("n_questions"),
-                         F.date_format("asked_on", H.DAY_FORMAT).alias("day_text"))
+    return (rows.groupBy("asked_on").agg(F.sum("n_questions").alias("n_questions"))
+            .select("asked_on", "n_questions",
+                    F.date_format("asked_on", H.DAY_FORMAT).alias("day_text")))
 
 
 def answer_request_stream(spark: SparkSession, source_dir: str, sink_dir: str, checkpoint_dir: str,
                           model_path: str, answers: list[str], default_embedding: list[float],
-                          delay: str = DELAY, available_now: bool = True,
+                          retention: str | None = None, available_now: bool = True,
                           schema=None) -> StreamingQuery:
     """Answer every question request with a saved question answering
     pipeline (token bag + image embedding -> answer id) and log it with its
@@ -107,7 +128,7 @@ def answer_request_stream(spark: SparkSession, source_dir: str, sink_dir: str, c
     names = F.array(*[F.lit(a) for a in answers])
     emb = array_to_vector(F.array(*[F.lit(float(v)) for v in default_embedding]))
     requests = _source(spark, source_dir, schema)
-    once = requests.withWatermark("received_at", delay).dropDuplicatesWithinWatermark(["request_id"])
+    once = _once(requests, ["request_id"], "received_at", retention)
     asked = H.parse_request_fields(once).filter(
         (F.col("endpoint") == "/") & F.col("question").isNotNull())
     features = asked.withColumn("words", regex_tokens("question")).withColumn("emb", emb)
