@@ -1,8 +1,8 @@
 """Conflict-constrained best-fit packing of documents into training sequences.
 
 A sequence (bin) holds ``capacity`` tokens, never two documents of one
-duplicate cluster, and of a source no more documents than its even share,
-rounded up: one for most sources, more for one that has a third of all rows.
+duplicate cluster, and of a source no more documents than one and a half times
+its even share, rounded up: one for most sources, more for a very large one.
 Open bins are kept in order of residual
 space and carry bitmaps of their sources and clusters.  A document goes to the
 tightest bin it fits: the search starts at the smallest sufficient residual
@@ -43,7 +43,7 @@ def best_fit(lengths: list[int], sources: list, clusters: list, capacity: int) -
     # A source owns as many bits as documents of it may share a bin.
     source_bits, used, sum_of_lengths = {None: 0}, 0, sum(lengths)
     for name, n in Counter(s for s in sources if s is not None).items():
-        width = -(-n * capacity // max(capacity, sum_of_lengths))
+        width = -(-3 * n * capacity // (2 * max(capacity, sum_of_lengths)))
         source_bits[name] = ((1 << width) - 1) << used
         used += width
     # A cluster with a single item can't conflict and needs no bit.
