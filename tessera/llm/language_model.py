@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.llm.language import fold
-from tessera.llm.spans import blocks, byte_class, runs, span_hashes, utf8
+from tessera.llm.spans import blocks, byte_class, runs, slices, span_hashes, utf8
 from tessera.plans.common import output_dir, write_parquet
 from tessera.tables import read_table
 
@@ -228,7 +228,7 @@ def score_texts(docs: DataFrame, training: DataFrame, key: str = "doc_id", text:
     training = training.select(F.coalesce(F.col(text), F.lit("")).alias("text"))
 
     def count(batches):
-        for batch in batches:
+        for batch in slices(batches, 4096):
             found = list(tokens(utf8(batch.column("text"))))
             words, first, n = np.unique(np.concatenate([f[0] for f in found]), return_index=True, return_counts=True)
             endings = np.concatenate([f[1] for f in found])[first]
@@ -271,7 +271,7 @@ def score_texts(docs: DataFrame, training: DataFrame, key: str = "doc_id", text:
               "rare array<struct<word:long,n:long>>")
 
     def score(batches):
-        for batch in batches:
+        for batch in slices(batches, 2048):
             classes, out = [], {"n_tokens": [], "n_known": [], "logs": [], "rare": []}
             for c, hashes, n in _class_sequences(utf8(batch.column("text")), shared.value):
                 classes.append(c)
