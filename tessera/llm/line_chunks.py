@@ -21,14 +21,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm.spans import blocks, span_hashes, utf8, window_hashes
+from tessera.llm.spans import blocks, byte_class, slices, span_hashes, utf8, window_hashes
 from tessera.plans.common import output_dir, write_parquet
 from tessera.tables import read_table
 
 MIN_WORDS = 25
 TABLE_BITS = 26
 #: Lines beyond the outermost complete chunk that are compared one by one.
-_REACH = 6
+_REACH = 5
+_SPACE = byte_class((0x09, 0x0D), (0x20, 0x20))
 
 
 class Lines:
@@ -51,30 +52,31 @@ class Lines:
         rises = np.flatnonzero((rolled[1:] > rolled[:-1]) & same[1:] & same[:-1])
         together = self.doc[rises[1:]] == self.doc[rises[:-1]]
         self.low, self.high = rises[:-1][together], rises[1:][together]  # first and last line of each chunk
+        self.words = np.concatenate([[0], np.cumsum(_SPACE[data])])[self.ends]
         self.chunks = span_hashes(data, self.starts[self.low], self.ends[self.high] - 1)
 
     def text(self, low: int, high: int) -> bytes:
         return self.blob[self.starts[low]:self.ends[high] - 1]
 
-    def candidates(self, table: np.ndarray):
-        """(document, compared bytes, first line to cut, last line to cut)."""
+    def candidates(self, table: np.ndarray, min_words: int):
+        """(document, compared bytes, first line to cut, last line to cut) of
+        runs of marked chunks; shorter runs can't add up to ``min_words``."""
         slot = self.chunks >> np.uint64(64 - TABLE_BITS)
         seen = (table[slot >> np.uint64(6)] >> (slot & np.uint64(63))) & np.uint64(1) == 1
         low, high = self.low[seen], self.high[seen]
-        for a, b in zip(low.tolist(), high.tolist()):
-            doc = int(self.doc[a])
-            yield doc, self.text(a, b), a - self.first[doc], b - self.first[doc]
-        if not len(low):
-            return
-        # Lines around each run of such chunks.
-        gap = low[1:] > high[:-1]
-        for a, b in zip(low[np.concatenate([[True], gap])].tolist(), high[np.concatenate([gap, [True]])].tolist()):
+        starts = np.flatnonzero(np.concatenate([[True], low[1:] > high[:-1]])[:len(low)])
+        for i, k in zip(starts.tolist(), [*starts[1:].tolist(), len(low)]):
+            a, b = int(low[i]), int(high[k - 1])
+            if 2 * (self.words[b] - self.words[a]) < min_words:
+                continue
             doc = int(self.doc[a])
             begin, end = int(self.first[doc]), int(self.first[doc + 1])
-            for k in range(max(begin, a - _REACH), a):
-                yield doc, self.text(k, k + 1), k - begin, k - begin
-            for k in range(b + 1, min(end, b + 1 + _REACH)):
-                yield doc, self.text(k - 1, k), k - begin, k - begin
+            for x, y in zip(low[i:k].tolist(), high[i:k].tolist()):
+                yield doc, self.text(x, y), x - begin, y - begin
+            for x in range(max(begin, a - _REACH), a):
+                yield doc, self.text(x, x + 1), x - begin, x - begin
+            for x in range(b + 1, min(end, b + 1 + _REACH)):
+                yield doc, self.text(x - 1, x), x - begin, x - begin
 
 
 def _blocks(column: pa.Array):
@@ -134,10 +136,10 @@ def remove_repeated_chunks(docs: DataFrame, key: str = "doc_id", text: str = "te
     key_type = texts.schema["key"].dataType.simpleString()
 
     def compare(batches):
-        for batch in batches:
+        for batch in slices(batches, 2048):
             keys, rows = batch.column("key"), batch.column("row")
             for first, lines in _blocks(batch.column("text")):
-                found = list(lines.candidates(table.value))
+                found = list(lines.candidates(table.value, min_words))
                 if found:
                     doc, chunk, low, high = zip(*found)
                     at = pa.array([first + d for d in doc])
@@ -153,14 +155,15 @@ def remove_repeated_chunks(docs: DataFrame, key: str = "doc_id", text: str = "te
     cuts = (found.join(firsts, "chunk").filter(place != F.col("first"))
             .groupBy("row").agg(F.collect_set(F.struct("low", "high")).alias("cuts")))
 
-    named = docs.select(F.struct(*docs.columns).alias("doc"), row.alias("row"), F.col(text).alias("text"))
-    marked = named.join(cuts, "row", "left").select("doc", "text", "cuts")
+    named = docs.select(F.struct(*docs.columns).alias("doc"), row.alias("row"))
+    marked = named.join(cuts, "row", "left").select("doc", "cuts")
 
     def cut(batches):
-        for batch in batches:
-            texts, cuts = batch.column("text").to_pylist(), batch.column("cuts").to_pylist()
+        for batch in slices(batches):
+            doc = batch.column("doc")
+            texts, cuts = doc.field(doc.type.get_field_index(text)).to_pylist(), batch.column("cuts").to_pylist()
             new = [t if not c else _without_lines(t.encode(), c, min_words).decode() for t, c in zip(texts, cuts)]
-            yield pa.RecordBatch.from_pydict({"doc": batch.column("doc"), "text": pa.array(new, pa.string())})
+            yield pa.RecordBatch.from_pydict({"doc": doc, "text": pa.array(new, pa.string())})
 
     doc_type = marked.schema["doc"].dataType.simpleString()
     rebuilt = marked.mapInArrow(cut, f"doc {doc_type}, text string")
