@@ -84,7 +84,9 @@ def one_hot(index, k: int) -> Column:
 
 def pad_left(ids, length: int) -> Column:
     """Right-align ``ids`` in a zero-filled array of ``length``; longer
-    inputs keep their last ``length`` ids."""
+    inputs keep their last ``length`` ids.  Length 0 gives an empty array."""
+    if length == 0:
+        return F.slice(_c(ids), 1, 0)
     return F.slice(F.concat(F.array_repeat(F.lit(0), length), _c(ids)),
                    -length, length)
 

@@ -83,6 +83,19 @@ def image_split_manifest(spark: SparkSession, tables_dir: str, out_dir: str | No
     return written.select("path", "label", "split", "p")
 
 
+def duplicate_image_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Images whose bytes also occur in another split or under another label.
+
+    Files are matched by length and digest, so no image bytes are shuffled."""
+    files = read_table(spark, tables_dir, "photo_files").select("path", "content").filter(F.octet_length("content") > 0)
+    keyed = files.select("path", F.octet_length("content").alias("size"), F.sha2("content", 256).alias("digest"))
+    images = manifest(spark, tables_dir).select("path", "label", "split").join(keyed, "path")
+    groups = images.groupBy("size", "digest").agg(
+        F.count(F.lit(1)).alias("n_copies"), F.countDistinct("split").cast("int").alias("n_splits"),
+        F.countDistinct("label").cast("int").alias("n_labels")).filter("n_splits > 1 OR n_labels > 1")
+    return images.join(groups, ["size", "digest"]).select("path", "label", "split", "n_copies", "n_splits", "n_labels")
+
+
 def class_inventory(spark: SparkSession, tables_dir: str) -> DataFrame:
     return class_inventory_of(manifest(spark, tables_dir))
 

@@ -14,7 +14,7 @@ import os
 
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import CountVectorizer, VectorAssembler, VectorSizeHint
+from pyspark.ml.feature import HashingTF, VectorAssembler, VectorSizeHint
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,14 +25,17 @@ from tessera.operators import qa as Q
 from tessera.operators.ordinals import row_numbers
 from tessera.operators.scores import batch_mean_accuracy as _batch_mean_accuracy
 from tessera.plans.common import output_dir, sub, write_parquet
+from tessera.plans.history import history_entries
 from tessera.session import work_root
 from tessera.sources import stores
-from tessera.tables import read_table
+from tessera.tables import read_table, table_path
 
 TOP_N = 1000
 THRESHOLD = 0
 MODEL_ID = "vgg16_fc7"
 WIDTH = 128
+#: Slots for the counts of hashed question tokens.
+BAG_WIDTH = 2048
 IMAGE_TEMPLATE = "{split}/{split}_{id}.jpg"
 # Part of the parameters of every written dataset stage; a new layout of the
 # stage tables gets a new number so old folders are never reused.
@@ -93,11 +96,18 @@ def _stage_dir(spark, name, params):
     return os.path.join(work_root(spark), "tessera", "stages", f"{name}-{digest}")
 
 
+def _inputs(spark: SparkSession, tables_dir: str, *names: str) -> dict:
+    """Which rows a finished stage was made from."""
+    return {name: [table_path(tables_dir, name), stores.table_state(spark, table_path(tables_dir, name))]
+            for name in names}
+
+
 def build_dataset(spark: SparkSession, tables_dir: str, top_n: int = TOP_N,
                   threshold: int = THRESHOLD, out_dir: str | None = None) -> dict:
     """Encoded examples plus both vocabularies and L, each written once and
     reused while the parameters match."""
-    params = {"tables": os.path.abspath(tables_dir), "top_n": top_n, "threshold": threshold,
+    params = {"tables": _inputs(spark, tables_dir, "vqa_questions", "vqa_annotations"),
+              "top_n": top_n, "threshold": threshold,
               "version": STAGE_VERSION}
     base = out_dir or _stage_dir(spark, "qa_dataset", params)
     cache = {}
@@ -165,7 +175,40 @@ def attach_features(spark: SparkSession, tables_dir: str, model_id: str = MODEL_
 
 
 def qa_attach_features(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return attach_features(spark, tables_dir, strict=True)
+    """Each example's embedding; those without a valid one are quarantined."""
+    return attach_features(spark, tables_dir, strict=False)
+
+
+def question_type_baseline(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Accuracy on 'val' of always giving the commonest 'train' answer of the
+    question's type, or of all types where the type is new.  Equal counts go to
+    the answer that comes first."""
+    ann = _annotations(spark, tables_dir).select("split", "question_type", F.col("multiple_choice_answer").alias("answer"))
+    counts = ann.groupBy("split", "question_type", "answer").agg(F.count(F.lit(1)).alias("n"))
+    best = F.min(F.struct((-F.col("n")).alias("rank"), "answer"))["answer"]
+    train = counts.filter("split = 'train'")
+    by_type = train.groupBy("question_type").agg(best.alias("own"))
+    overall = train.groupBy("answer").agg(F.sum("n").alias("n")).agg(best.alias("common"))
+    chosen = (counts.filter("split = 'val'").join(by_type, "question_type", "left").crossJoin(overall)
+              .withColumn("guess", F.coalesce("own", "common")))
+    rows = chosen.groupBy("question_type", F.col("guess").alias("answer")).agg(
+        F.sum("n").alias("n_rows"), F.sum(F.when(chosen["answer"] == F.col("guess"), F.col("n")).otherwise(0)).alias("n_correct"))
+    total = rows.agg((F.sum("n_correct") / F.sum("n_rows")).alias("overall_accuracy"))
+    return rows.crossJoin(total).select("question_type", "answer", "n_rows", "n_correct",
+                                        (F.col("n_correct") / F.col("n_rows")).alias("accuracy"), "overall_accuracy")
+
+
+def unknown_question_words(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Words of the phone question log that the question vocabulary lacks:
+    uses, questions and devices per word."""
+    asked, _ = history_entries(spark, tables_dir)
+    words = (asked.select("device_id", "row_id", F.explode(regex_tokens("question")).alias("token"))
+             .groupBy("token", "device_id", "row_id").agg(F.count(F.lit(1)).alias("n"))
+             .groupBy("token", "device_id").agg(F.sum("n").alias("n"), F.count(F.lit(1)).alias("questions"))
+             .groupBy("token").agg(F.sum("n").alias("n_uses"), F.sum("questions").alias("n_questions"),
+                                   F.count(F.lit(1)).alias("n_devices")))
+    known = kept_examples(spark, tables_dir).select(F.explode("tokens").alias("token")).distinct()
+    return words.join(known, "token", "left_anti")
 
 
 def image_path(template: str = IMAGE_TEMPLATE):
@@ -222,21 +265,21 @@ def random_split_rows(spark: SparkSession, tables_dir: str, seed: int = 11) -> D
     return random_split(q, {"training": 0.7, "test": 0.3}, seed)
 
 
-def answer_model_path(spark: SparkSession, tables_dir: str, max_iter: int = 20, reg: float = 0.01,
-                      max_tokens: int = 1000) -> str:
+def answer_model_path(spark: SparkSession, tables_dir: str, max_iter: int = 100, reg: float = 0.01,
+                      width: int = BAG_WIDTH) -> str:
     """Registry folder of the answer model trained on these tables with these
     settings (the pipeline in ``model``, its vocabularies beside it)."""
-    params = {"tables": os.path.abspath(tables_dir), "max_iter": max_iter, "reg": reg,
-              "max_tokens": max_tokens, "version": STAGE_VERSION}
+    params = {"tables": _inputs(spark, tables_dir, "vqa_questions", "vqa_annotations", "image_embeddings"),
+              "max_iter": max_iter, "reg": reg, "width": width, "version": STAGE_VERSION}
     return _stage_dir(spark, "qa_answer_model", params)
 
 
-def qa_answer_model(spark: SparkSession, tables_dir: str, max_iter: int = 20, reg: float = 0.01,
-                    max_tokens: int = 1000, out_dir: str | None = None) -> DataFrame:
+def qa_answer_model(spark: SparkSession, tables_dir: str, max_iter: int = 100, reg: float = 0.01,
+                    width: int = BAG_WIDTH, out_dir: str | None = None) -> DataFrame:
     """Bag of question tokens plus the image embedding into a multinomial
     logistic regression over answer ids, trained on 'train'; predictions for
-    every 'val' example.  Coefficients grow as answers x features, so the
-    bag keeps the ``max_tokens`` most frequent tokens seen at least twice.
+    every 'val' example.  Coefficients grow as answers x features, so all
+    tokens, however rare, are counted in ``width`` hashed slots.
     The model is saved with both vocabularies and the
     batch mean accuracy on val is written."""
     out = output_dir(spark, "qa_answer_model", out_dir)
@@ -249,14 +292,14 @@ def qa_answer_model(spark: SparkSession, tables_dir: str, max_iter: int = 20, re
             .withColumn("label", F.col("answer_id").cast("double")))
     train = data.filter(F.col("split") == "train").cache()
     pipeline = Pipeline(stages=[
-        CountVectorizer(inputCol="words", outputCol="bow", minDF=2.0, vocabSize=max_tokens),
+        HashingTF(inputCol="words", outputCol="bow", numFeatures=width),
         VectorSizeHint(inputCol="emb", size=WIDTH, handleInvalid="error"),
         VectorAssembler(inputCols=["bow", "emb"], outputCol="fv"),
         LogisticRegression(featuresCol="fv", labelCol="label", family="multinomial",
                            maxIter=max_iter, regParam=reg),
     ])
     model = pipeline.fit(train)
-    registry = answer_model_path(spark, tables_dir, max_iter, reg, max_tokens)
+    registry = answer_model_path(spark, tables_dir, max_iter, reg, width)
     for folder in (out, registry):
         model.write().overwrite().save(sub(folder, "model"))
         built["answers"].write.mode("overwrite").parquet(sub(folder, "answer_vocabulary"))

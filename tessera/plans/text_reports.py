@@ -16,9 +16,9 @@ def word_length_report(spark: SparkSession, tables_dir: str, out_dir: str | None
     docs = spread(read_table(spark, tables_dir, "documents").select("text"))
     totals = T.word_length_totals(docs, "text")
     ranked = T.rank_by_total(totals, "total_length", "word")
-    # The ranks come from range partitions in rank order, so sorting inside
-    # each partition already writes the part files in rank order.
-    (ranked.sortWithinPartitions("rank").select(pair_line("word", "total_length").alias("value"))
+    # The join that adds the ranks may have moved the rows.
+    n = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    (ranked.repartitionByRange(n, "rank").sortWithinPartitions("rank").select(pair_line("word", "total_length").alias("value"))
      .write.mode("overwrite").text(sub(output_dir(spark, "word_length_report", out_dir), "lines")))
     return ranked.select("word", "total_length", "rank")
 

@@ -11,6 +11,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tessera.functions.arrays import softmax
 from tessera.operators import models as M
 from tessera.plans.common import output_dir, sub, write_parquet
 from tessera.sources import stores
@@ -23,6 +24,7 @@ LABELED_PREFIXES = ("points/regression-", "histograms/")
 DENSE_SOURCES = (("vector_lines", "points/kmeans-"), ("model_files", "models/bow_v1/clusterCenters/"))
 HOUSING_PREFIX = "housing/"
 HISTOGRAMS = "histograms/"
+HISTOGRAM_WIDTH = 400
 SEED = 11
 
 
@@ -67,8 +69,30 @@ def parse_numeric_table(spark: SparkSession, tables_dir: str, bias: bool = False
 
 
 def histogram_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The labelled histograms; one of another width than ``HISTOGRAM_WIDTH``
+    is written to a quarantine table."""
     rows, _ = _labeled(_lines(spark, tables_dir), HISTOGRAMS)
-    return M.modal_width(rows)
+    _keep_quarantine(rows.filter(F.size("features") != HISTOGRAM_WIDTH), spark, "histogram_rows", None)
+    return rows.filter(F.size("features") == HISTOGRAM_WIDTH)
+
+
+def saved_weights_scoring(spark: SparkSession, tables_dir: str, model_id: str = "histogram_softmax",
+                          out_dir: str | None = None) -> DataFrame:
+    """Class probabilities of every labelled histogram under saved softmax
+    weights (logit = bias + weights . features); the accuracy is written too.
+
+    The model is one row per class, a parameter of fixed size."""
+    model = (read_table(spark, tables_dir, "network_weights").filter(F.col("model_id") == model_id)
+             .agg(F.sort_array(F.collect_list(F.struct("unit", "bias", "weights"))).alias("units")))
+    dot = lambda unit: F.aggregate(F.zip_with(unit["weights"], "features", lambda w, x: w.cast("double") * x),
+                                   unit["bias"].cast("double"), lambda total, x: total + x)
+    scored = (histogram_rows(spark, tables_dir).crossJoin(F.broadcast(model))
+              .withColumn("logits", F.transform("units", dot)))
+    out = scored.select("path", "line_no", "label", softmax("logits").alias("probabilities"),
+                        (F.array_position("logits", F.array_max("logits")) - 1).cast("int").alias("prediction"))
+    (out.agg(F.avg((F.col("label") == F.col("prediction")).cast("double")).alias("accuracy"))
+     .write.mode("overwrite").parquet(sub(output_dir(spark, "saved_weights_scoring", out_dir), "accuracy")))
+    return out
 
 
 # ------------------------------------------------------------ standardizing

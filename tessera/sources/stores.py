@@ -9,6 +9,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import json
 import os
 from collections.abc import Callable
@@ -18,10 +19,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
-def _local(path: str) -> str:
-    return path[len("file:"):] if path.startswith("file:") else path
-
-
 def _hadoop_fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
@@ -33,6 +30,14 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(p)
 
 
+def table_state(spark: SparkSession, path: str) -> str:
+    """A digest of the names, sizes and times of a table's files, which changes
+    when rows are added or rewritten at the same path."""
+    fs, p = _hadoop_fs(spark, path)
+    files = sorted((str(f.getPath()), f.getLen(), f.getModificationTime()) for f in fs.listStatus(p))
+    return hashlib.sha1(json.dumps(files).encode()).hexdigest()
+
+
 def save_model(model: Transformer, labels: list[str], path: str) -> str:
     """Save a fitted model (wrapped as a pipeline) and its label list."""
     spark = SparkSession.getActiveSession()
@@ -88,13 +93,3 @@ def materialize_stage(spark: SparkSession, path: str, params: dict,
     (spark.createDataFrame([(json.dumps(params, sort_keys=True),)], "value string")
      .coalesce(1).write.mode("overwrite").text(_params_path(path)))
     return spark.read.parquet(path)
-
-
-def label_table(labels: list[str]) -> DataFrame:
-    spark = SparkSession.getActiveSession()
-    return spark.createDataFrame([(i, n) for i, n in enumerate(labels)], "label_id int, label string")
-
-
-def first_value(df: DataFrame, col: str):
-    row = df.select(F.col(col)).first()
-    return None if row is None else row[0]

@@ -39,10 +39,9 @@ def _once(df: DataFrame, keys: list[str], ts: str, retention: str | None) -> Dat
     return df.withWatermark(ts, retention).dropDuplicatesWithinWatermark(keys)
 
 
-def _source(spark: SparkSession, source_dir: str, schema=None, files_per_batch: int = 1) -> DataFrame:
+def _source(spark: SparkSession, source_dir: str, schema=None) -> DataFrame:
     schema = schema or spark.read.parquet(source_dir).schema
-    return (spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
-            .parquet(source_dir))
+    return spark.readStream.schema(schema).parquet(source_dir)
 
 
 def _trigger(writer, available_now: bool):
