@@ -22,7 +22,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.llm.spans import blocks, byte_class, slices, span_hashes, utf8, window_hashes
-from tessera.plans.common import output_dir, write_parquet
 from tessera.tables import read_table
 
 MIN_WORDS = 25
@@ -129,7 +128,6 @@ def remove_repeated_chunks(docs: DataFrame, key: str = "doc_id", text: str = "te
     line.  A document whose whole text is repeated keeps its row with an empty
     text; a null text stays null.  Rows equal in key and text are one document
     read twice and are treated alike.  Repeats within one text count too."""
-    folder = output_dir(docs.sparkSession, "line-chunks")
     row = F.xxhash64(F.col(key), F.col(text))
     texts = docs.select(F.col(key).alias("key"), row.alias("row"), F.col(text).alias("text")).filter("text <> ''")
     table = docs.sparkSession.sparkContext.broadcast(_repeated_table(texts))
@@ -147,12 +145,10 @@ def remove_repeated_chunks(docs: DataFrame, key: str = "doc_id", text: str = "te
                         "key": keys.take(at), "row": rows.take(at), "chunk": pa.array(chunk, pa.binary()),
                         "low": pa.array(low, pa.int32()), "high": pa.array(high, pa.int32())})
 
-    found = write_parquet(texts.mapInArrow(
-        compare, f"key {key_type}, row long, chunk binary, low int, high int"), f"{folder}/candidates")
-    place = F.struct("key", "row", "low")
-    firsts = (found.groupBy("chunk").agg(F.min(place).alias("first"), F.max(place).alias("last"))
-              .filter("first <> last").select("chunk", "first"))
-    cuts = (found.join(firsts, "chunk").filter(place != F.col("first"))
+    found = texts.mapInArrow(compare, f"key {key_type}, row long, chunk binary, low int, high int")
+    firsts = (found.groupBy("chunk").agg(F.min(F.struct("key", "row", "low")).alias("first"), F.count(F.lit(1)).alias("n"))
+              .filter("n > 1").select("chunk", F.struct("first.row", "first.low").alias("first")))
+    cuts = (found.drop("key").join(firsts, "chunk").filter(F.struct("row", "low") != F.col("first"))
             .groupBy("row").agg(F.collect_set(F.struct("low", "high")).alias("cuts")))
 
     named = docs.select(F.struct(*docs.columns).alias("doc"), row.alias("row"))

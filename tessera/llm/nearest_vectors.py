@@ -1,6 +1,7 @@
 """Approximate nearest neighbours by collision counting on sorted projections.
 
-Vectors are projected on an orthonormal basis, one sorted array per direction.
+Vectors are projected on random orthonormal bases (one, or more for short
+vectors), one sorted array per direction.
 A query opens a window around its own projection in every array and widens all
 windows step by step (virtual rehashing).  A vector that falls into the windows
 of at least ``SHARE`` of the directions is a candidate; widening stops once a
@@ -27,6 +28,8 @@ from tessera.tables import read_table
 BLOCK = 16384
 TASK_ROWS = 1 << 16
 QUERY_CHUNK = 16384
+#: Least number of directions.
+DIRECTIONS = 64
 #: Share of directions in which a candidate must be near the query.
 SHARE = 0.8
 #: Least share of a block that is verified, besides k.
@@ -111,7 +114,8 @@ def nearest_vectors(vectors: DataFrame, queries: DataFrame, k: int = 20, key: st
     rows = rows.repartition(max(spark.sparkContext.defaultParallelism, -(-top["n"] // TASK_ROWS)))
     longest = top["longest"]
     size = top["size"] + 1
-    basis = np.linalg.qr(np.random.default_rng(5).standard_normal((size, size)))[0]
+    draw = np.random.default_rng(5)
+    basis = np.hstack([np.linalg.qr(draw.standard_normal((size, size)))[0] for _ in range(-(-DIRECTIONS // size))])
     chunks = max(1, -(-asked.count() // QUERY_CHUNK))
     found = None
     for chunk in range(chunks):
