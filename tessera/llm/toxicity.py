@@ -97,19 +97,24 @@ class OrdinalModel:
         return 1 / (1 + np.exp(np.clip(self.thresholds - score[:, None], -30, 30)))
 
 
-def fit_toxicity(labelled: DataFrame, text: str = "text", toxic: str = "toxic",
+def fit_toxicity(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "text", toxic: str = "toxic",
                  sample_rows: int = SAMPLE_ROWS) -> OrdinalModel:
-    """Fit on rows with a text and a 0/1 label; others are left out."""
-    rows = labelled.select(F.col(text).alias("text"), (F.col(toxic) > 0).alias("toxic")).dropna()
-    share = min(1.0, sample_rows / max(1, rows.count()))
-    draw = F.pmod(F.xxhash64("text", F.lit(3)), F.lit(1 << 30)) / F.lit(1 << 30)
+    """Fit on the texts of labelled keys; null keys, texts and labels are left out.
+
+    The sample is drawn from the labels by key, so it is small enough to be
+    broadcast and no text is shuffled."""
+    marks = labels.select(F.col(key).alias("key"), (F.col(toxic) > 0).alias("toxic")).dropna()
+    share = min(1.0, sample_rows / max(1, marks.count()))
+    drawn = marks.filter(F.pmod(F.xxhash64("key", F.lit(3)), F.lit(1 << 30)) / F.lit(1 << 30) < share)
+    texts = docs.select(F.col(key).alias("key"), F.col(text).alias("text")).dropna()
 
     def words(batches):
         for batch in batches:
             yield pa.RecordBatch.from_pydict({"toxic": batch.column("toxic"), "words": pa.array(
                 [np.unique(w).tobytes() for w in word_hashes(utf8(batch.column("text")))], pa.binary())})
 
-    sample = rows.filter(draw < share).mapInArrow(words, "toxic boolean, words binary").orderBy("words", "toxic").toArrow()
+    sample = (texts.join(F.broadcast(drawn), "key").select("text", "toxic")
+              .mapInArrow(words, "toxic boolean, words binary").orderBy("words", "toxic").toArrow())
     return OrdinalModel([np.frombuffer(w, np.uint64) for w in sample["words"].to_pylist()],
                         np.array(sample["toxic"].to_pylist(), dtype=bool))
 
@@ -139,4 +144,4 @@ def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Toxicity grade and expected severity of every document."""
     docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
     labels = read_table(spark, tables_dir, "labels").select("doc_id", "toxic")
-    return grade_toxicity(docs, fit_toxicity(docs.join(labels, "doc_id"))).drop("text")
+    return grade_toxicity(docs, fit_toxicity(docs, labels)).drop("text")

@@ -171,11 +171,11 @@ def test_toxicity_on_held_out_rows(spark, odd):
         text[:i % 3 * (i % 4 == 0)] = bad[:i % 3 * (i % 4 == 0)]
         rows.append((i, " ".join(text), int(i % 4 == 0 and i % 3 > 0)))
     docs = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
-    model = toxicity.fit_toxicity(docs.filter("doc_id < 600"))
+    model = toxicity.fit_toxicity(docs.select("doc_id", "text"), docs.filter("doc_id < 600").select("doc_id", "toxic"))
     found = toxicity.grade_toxicity(docs.filter("doc_id >= 600").withColumnRenamed("toxic", "label"), model)
     assert found.filter("toxic = (label = 1)").count() >= 297
     assert toxicity.grade_toxicity(odd, model).count() == odd.count()
-    assert toxicity.grade_toxicity(odd, toxicity.fit_toxicity(docs.limit(0))).filter("toxic").count() == 0
+    assert toxicity.grade_toxicity(odd, toxicity.fit_toxicity(docs, docs.limit(0))).filter("toxic").count() == 0
 
 
 def test_nearest_vectors_against_brute_force(spark):
