@@ -146,9 +146,13 @@ def remove_repeated_chunks(docs: DataFrame, key: str = "doc_id", text: str = "te
                         "low": pa.array(low, pa.int32()), "high": pa.array(high, pa.int32())})
 
     found = texts.mapInArrow(compare, f"key {key_type}, row long, chunk binary, low int, high int")
+    # The bytes are compared once, here.  Occurrences then find their group by a
+    # 128-bit digest, and a chunk that is very common can be split over tasks.
+    digest = [F.xxhash64("chunk").alias("digest"), F.xxhash64(F.lit(1), "chunk").alias("digest2")]
     firsts = (found.groupBy("chunk").agg(F.min(F.struct("key", "row", "low")).alias("first"), F.count(F.lit(1)).alias("n"))
-              .filter("n > 1").select("chunk", F.struct("first.row", "first.low").alias("first")))
-    cuts = (found.drop("key").join(firsts, "chunk").filter(F.struct("row", "low") != F.col("first"))
+              .filter("n > 1").select(*digest, F.struct("first.row", "first.low").alias("first")))
+    cuts = (found.select(*digest, "row", "low", "high").join(firsts, ["digest", "digest2"])
+            .filter(F.struct("row", "low") != F.col("first"))
             .groupBy("row").agg(F.collect_set(F.struct("low", "high")).alias("cuts")))
 
     named = docs.select(F.struct(*docs.columns).alias("doc"), row.alias("row"))
