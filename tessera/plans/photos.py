@@ -16,7 +16,7 @@ from tessera.operators import splits
 from tessera.operators.ordinals import row_numbers
 from tessera.operators.scores import read_label_list
 from tessera.plans.common import output_dir, sub, write_parquet
-from tessera.sources.images import class_position, labelled_images
+from tessera.sources.images import class_position, empty_files, files_below, labelled_images, png_shape
 from tessera.tables import read_table
 
 PHOTO_ROOT = "/data/photos"
@@ -39,6 +39,26 @@ def list_labeled_images(spark: SparkSession, tables_dir: str) -> DataFrame:
         class_position(F.col("folder"), classes).alias("class_id"), "length")
 
 
+def import_image_folder(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """The labelled images of a real folder of class subfolders, with label,
+    size and channels.
+
+    The table is written with each file's bytes; labelled files that are not
+    complete PNG images go to the quarantine table beside it.  A file is read
+    from storage once."""
+    out = output_dir(spark, "import_image_folder", out_dir)
+    files = labelled_images(files_below(spark, root, "*.{jpg,jpeg,JPG,JPEG}"), "")
+    status = F.when(F.col("shape").isNull(), "unreadable").otherwise("image").alias("status")
+    rows = (files.withColumn("shape", png_shape())
+            .select(F.expr("substring(path, 2)").alias("path"), normalize_label("folder").alias("label"), "length",
+                    "shape.*", "content", status))
+    written = write_parquet(rows, sub(out, "files"), partition_by="status")
+    empty = labelled_images(empty_files(spark, root), "").select(F.expr("substring(path, 2)").alias("path"), "length")
+    written.filter("status = 'unreadable'").select("path", "length").unionByName(empty).write.mode(
+        "overwrite").parquet(sub(out, "quarantine"))
+    return written.filter("status = 'image'").select("path", "label", "length", "height", "width", "n_channels")
+
+
 def label_normalization(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each folder's normalized label and how many folders share it."""
     per_folder = (_photos(spark, tables_dir).groupBy("folder")

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tessera.operators import images as I
 from tessera.plans import images as P
+from tessera.plans.photos import import_image_folder
 
 
 def _png(pixels: np.ndarray, filt: int = 0) -> bytes:
@@ -79,3 +80,20 @@ def test_embed_and_tag_on_tables(spark, sf001):
     assert tags.groupBy("path").agg(F.max("rank").alias("r")).filter("r > 4").count() == 0
     acc = {r["split"]: r for r in P.transfer_classifier(spark, sf001).collect()}
     assert "training" in acc
+
+
+def test_import_image_folder(spark, tmp_path):
+    gray, rgb = np.zeros((5, 7), np.uint8), np.zeros((4, 3, 3), np.uint8)
+    # made-up files for the test: two good images, cut and empty ones, and files to skip
+    files = {"Sun flower!/a b.jpg": _png(gray), "Ros\u00e9/c%20d.JPEG": _png(rgb), "Ros\u00e9/cut.jpg": _png(rgb)[:-5],
+             "Sun flower!/empty.jpg": b"", "Sun flower!/x.png": _png(rgb), "root.jpg": _png(rgb),
+             "Sun flower!/deeper/y.jpg": _png(rgb)}
+    for name, content in files.items():
+        (tmp_path / "in" / name).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / "in" / name).write_bytes(content)
+    want = [("Ros\u00e9/c%20d.JPEG", "ros ", len(_png(rgb)), 4, 3, 3), ("Sun flower!/a b.jpg", "sun flower ", len(_png(gray)), 5, 7, 1)]
+    for i, root in enumerate([f"{tmp_path}/in", f"file://{tmp_path}//in/", f"{tmp_path}/out/../in"]):
+        out = f"{tmp_path}/out{i}"
+        assert sorted(map(tuple, import_image_folder(spark, root, out).collect())) == want
+        bad = {r["path"] for r in spark.read.parquet(f"{out}/quarantine").collect()}
+        assert bad == {"Ros\u00e9/cut.jpg", "Sun flower!/empty.jpg"}
