@@ -1,7 +1,8 @@
 """Removal of repeated passages by content-defined chunks of lines.
 
 1. Texts are cut into lines: after a line break, and within long lines after
-   words that their own last letters choose.  A rolling hash over two
+   each word whose hashed last letters are the least among five neighbours, so
+   that lines are short and of similar length.  A rolling hash over two
    consecutive line hashes puts a chunk boundary wherever it rises, so a shared
    passage is chunked alike wherever it stands.  A chunk reaches from one
    boundary to the next, both lines included.
@@ -31,6 +32,26 @@ _REACH = 5
 _SPACE = byte_class((0x09, 0x0D), (0x20, 0x20))
 
 
+def _line_ends(data: np.ndarray) -> np.ndarray:
+    """Where lines end.  A choice depends on the two words before and after it,
+    never on anything beyond a line break."""
+    gaps = np.flatnonzero((data == 0x20) | (data == 0x0A))
+    # The three letters before a gap and the gap itself, read as one number.
+    padded = np.concatenate([np.zeros(3, np.uint8), data])
+    letters = np.ndarray(len(data), "<u4", padded, strides=(1,))[gaps]
+    letters >>= (8 * np.clip(4 - np.diff(gaps, prepend=-1), 0, 3)).astype(np.uint32)
+    rank = letters * np.uint32(0x9E3779B1) | np.uint32(1)
+    broken = data[gaps] == 0x0A
+    rank[broken] = 0
+    least = np.ones(len(gaps), dtype=bool)
+    least[:2] = False
+    for apart in (1, 2):
+        falls = rank[apart:] < rank[:-apart]
+        least[apart:] &= falls
+        least[:-apart] &= ~falls
+    return gaps[least | broken] + 1
+
+
 class Lines:
     """The lines of a block of texts and the chunks they form."""
 
@@ -38,10 +59,7 @@ class Lines:
         self.blob = b"\n".join(texts) + b"\n"
         data = np.frombuffer(self.blob, np.uint8)
         stops = np.cumsum([len(t) + 1 for t in texts])
-        cut = data == 0x0A
-        letters = data.astype(np.uint16)
-        cut[2:] |= (data[2:] == 0x20) & ((letters[1:-1] * 31 + letters[:-2] * 17 + (letters[:-2] >> 3)) % 5 == 0)
-        self.ends = np.flatnonzero(cut) + 1
+        self.ends = _line_ends(data)
         self.starts = np.concatenate([[0], self.ends[:-1]])
         self.doc = np.searchsorted(stops, self.starts, "right")
         self.first = np.searchsorted(self.doc, np.arange(len(texts) + 1))

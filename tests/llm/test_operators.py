@@ -101,6 +101,24 @@ def test_repeated_passages_stay_once_and_the_rest_is_untouched(spark, odd):
     assert out.filter("text IS NULL").count() == 2
 
 
+def test_lines_do_not_depend_on_the_texts_around():
+    texts = ["", " ", "a", " a b c d e", "\n\n a  b", "x y z x y z x y z", words(1, 300), "b a", words(2, 40) + "\n" + words(3, 40)]
+    block = line_chunks.Lines([t.encode() for t in texts])
+    for i, text in enumerate(texts):
+        low, high = block.first[i], block.first[i + 1]
+        alone = line_chunks.Lines([text.encode()])
+        assert (block.ends[low:high] - block.starts[low]).tolist() == alone.ends.tolist()
+
+
+def test_nearly_every_shared_passage_has_a_shared_chunk():
+    found = 0
+    for i in range(500):
+        passage = words(i, 50)
+        a, b = (line_chunks.Lines([f"{words(i + j, 30)} {passage} {words(i + 2 * j, 30)}".encode()]) for j in (1000, 3000))
+        found += np.isin(a.chunks, b.chunks).any()
+    assert found >= 490
+
+
 def test_languages_on_held_out_rows_and_odd_ones(spark, odd):
     stems = {"aa": ["the", "ing", "wh"], "bb": ["ung", "sch", "ei"], "cc": ["eau", "ou", "oi"]}
     draw = random.Random(3)
