@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -34,21 +32,14 @@ def cache_gaps(images: DataFrame, store: DataFrame, model_id: str, width: int) -
                     .otherwise("invalid").alias("reason")))
 
 
-def refresh_cache(images: DataFrame, store: DataFrame, model_id: str, width: int,
-                  embed: Callable[[DataFrame], DataFrame]) -> tuple[DataFrame, DataFrame]:
-    """Embed only the gap images with ``embed`` (image_id -> image_id,
-    embedding) and merge them into the valid store rows.  Returns
-    (gaps, merged store)."""
-    gaps = cache_gaps(images, store, model_id, width)
-    fresh = embed(gaps.select("image_id")).select(
-        "image_id", F.lit(model_id).alias("model_id"),
-        F.col("embedding").cast("array<float>").alias("embedding"),
-        F.current_timestamp().alias("extracted_at"))
-    kept = valid_embeddings(store, model_id, width).select("image_id", "model_id", "embedding",
-                                                           "extracted_at")
-    others = store.filter(F.col("model_id") != model_id).select(
-        "image_id", "model_id", "embedding", "extracted_at")
-    return gaps, kept.unionByName(fresh).unionByName(others)
+def merge_embeddings(store: DataFrame, fresh: DataFrame, model_id: str) -> DataFrame:
+    """The store with new (image_id, embedding) rows of one model, which take
+    the place of that model's rows for the same images.  All other rows stay."""
+    fresh = fresh.select("image_id", F.lit(model_id).alias("model_id"),
+                         F.col("embedding").cast("array<float>").alias("embedding"),
+                         F.current_timestamp().alias("extracted_at"))
+    return store.join(fresh.select("image_id", "model_id"), ["image_id", "model_id"], "left_anti").unionByName(
+        fresh, allowMissingColumns=True)
 
 
 def attach(examples: DataFrame, embeddings: DataFrame, key: str = "image_id") -> DataFrame:

@@ -116,7 +116,7 @@ def select_keyframes(matches: DataFrame, threshold: float = 0.01) -> DataFrame:
 def summarize_tags(tags: DataFrame) -> DataFrame:
     """One tag per keyframe: the frame's top tag unless already taken, else
     its second.  The walk is serial inside a video and parallel across
-    videos; only two tags per keyframe are carried."""
+    videos; frames stream by in order and only the taken tags are held."""
     clean = (tags.dropDuplicates(["video_id", "frame_no", "rank"])
              .withColumn("tag", F.lower(F.trim("tag")))
              .filter(F.col("tag").isNotNull()))
@@ -125,20 +125,20 @@ def summarize_tags(tags: DataFrame) -> DataFrame:
     per_frame = per_frame.select(
         "video_id", "frame_no", F.element_at("t", 1)["tag"].alias("top"),
         F.try_element_at("t", F.lit(2))["tag"].alias("second"))
-    frames = per_frame.groupBy("video_id").agg(
-        F.sort_array(F.collect_list(F.struct("frame_no", "top", "second"))).alias("frames"))
-    init = F.struct(F.array().cast("array<string>").alias("taken"),
-                    F.array().cast("array<struct<frame_no:int,tag:string>>").alias("out"))
-
-    def step(acc, f):
-        chosen = F.when(F.array_contains(acc["taken"], f["top"]), f["second"]).otherwise(f["top"])
-        taken = F.when(chosen.isNull(), acc["taken"]).otherwise(
-            F.concat(acc["taken"], F.array(chosen)))
-        out = F.concat(acc["out"], F.array(F.struct(f["frame_no"].alias("frame_no"),
-                                                    chosen.alias("tag"))))
-        return F.struct(taken.alias("taken"), out.alias("out"))
-
-    walked = frames.select("video_id", F.aggregate("frames", init, step)["out"].alias("out"))
-    return walked.select("video_id", F.posexplode("out").alias("p", "o")).select(
-        "video_id", F.col("o.frame_no").alias("frame_no"),
-        (F.col("p") + 1).cast("int").alias("seq"), F.col("o.tag").alias("tag"))
+    ordered = per_frame.repartition("video_id").sortWithinPartitions("video_id", "frame_no")
+
+    def walk(batches):
+        current, taken, seq = None, set(), 0
+        for frames in batches:
+            tags, numbers = [], []
+            for video, top, second in zip(frames["video_id"], frames["top"], frames["second"]):
+                if video != current:
+                    current, taken, seq = video, set(), 0
+                tag = second if top in taken else top
+                taken.add(tag)
+                seq += 1
+                tags.append(tag)
+                numbers.append(seq)
+            yield frames[["video_id", "frame_no"]].assign(seq=numbers, tag=tags)
+
+    return ordered.mapInPandas(walk, "video_id long, frame_no int, seq int, tag string")

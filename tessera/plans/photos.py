@@ -25,9 +25,8 @@ MAX_TRAINABLE = (1 << 27) - 1
 MIN_IMAGES = 20
 
 
-def _photos(spark, tables_dir, with_content=False):
-    cols = ["path", "length"] + (["content"] if with_content else [])
-    return labelled_images(read_table(spark, tables_dir, "photo_files").select(*cols), PHOTO_ROOT)
+def _photos(spark, tables_dir):
+    return labelled_images(read_table(spark, tables_dir, "photo_files").select("path", "length"), PHOTO_ROOT)
 
 
 def list_labeled_images(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -123,11 +122,12 @@ def class_inventory(spark: SparkSession, tables_dir: str) -> DataFrame:
 def numbered_image_export(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Number each folder's images 1..n by path and write their bytes,
     unchanged, under (folder, number)."""
-    images = _photos(spark, tables_dir, with_content=True)
-    numbered = row_numbers(images, ["path"], groups=["folder"], name="image_no", start=1)
+    numbered = row_numbers(_photos(spark, tables_dir).select("path", "folder"), ["path"], groups=["folder"],
+                           name="image_no", start=1)
     numbered = numbered.withColumn("image_no", F.col("image_no").cast("int"))
+    content = read_table(spark, tables_dir, "photo_files").select("path", "content")
     out = sub(output_dir(spark, "numbered_image_export", out_dir), "images")
-    numbered.select("folder", "image_no", "path", "content").write.mode("overwrite") \
+    numbered.join(content, "path").select("folder", "image_no", "path", "content").write.mode("overwrite") \
         .partitionBy("folder").parquet(out)
     return numbered.select("path", "folder", "image_no")
 

@@ -24,7 +24,8 @@ def adjacent_frame_matches(spark: SparkSession, tables_dir: str, ratio: float =
 def video_keyframes(spark: SparkSession, tables_dir: str, ratio: float = RATIO,
                     threshold: float = THRESHOLD, out_dir: str | None = None) -> DataFrame:
     """Keyframes where consecutive frames stop sharing features; each is
-    exported with its keypoints under the name '<pair_no>_<ratio>'."""
+    exported with its keypoints and the name '<pair_no>_<ratio>', one folder
+    per video."""
     kp = read_table(spark, tables_dir, "video_keypoints")
     # One row per frame pair; materialized once because the per-video maximum
     # and the keyframe rows both read it.
@@ -34,7 +35,7 @@ def video_keyframes(spark: SparkSession, tables_dir: str, ratio: float = RATIO,
                                                 F.coalesce(F.col("ratio").cast("string"), F.lit("null"))))
     export = V.unique_keypoints(kp).join(named.select("video_id", "frame_no", "name"),
                                          ["video_id", "frame_no"])
-    export.write.mode("overwrite").partitionBy("video_id", "name").parquet(
+    export.write.mode("overwrite").partitionBy("video_id").parquet(
         sub(output_dir(spark, "video_keyframes", out_dir), "keyframes"))
     return keys.select("video_id", "frame_no", "pair_no", "ratio", "ts_ms")
 

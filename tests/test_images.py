@@ -75,13 +75,27 @@ def test_augment_is_repeatable(spark):
 def test_embed_and_tag_on_tables(spark, sf001):
     emb = P.embed_images(spark, sf001)
     ok = emb.filter("error IS NULL")
-    assert ok.count() > 0 and ok.filter(F.size("embedding") != P.EMBED_WIDTH).count() == 0
+    assert ok.count() > 0 and ok.filter(F.size("embedding") != 128).count() == 0
     tags = P.tag_images(spark, sf001)
     assert tags.groupBy("path").agg(F.max("rank").alias("r")).filter("r > 4").count() == 0
     acc = {r["split"]: r for r in P.transfer_classifier(spark, sf001).collect()}
     assert "training" in acc
 
 
+def test_network_averages_blocks_by_hand(spark):
+    white, black = np.full((32, 32), 255, np.uint8), np.zeros((32, 32), np.uint8)
+    half = np.concatenate([white[:16], black[:16]])
+    first = (np.stack([np.full(768, 1 / 768), np.full(768, -1.0)]), np.array([0.5, 0.0]))
+    second = (np.array([[2.0, 1.0], [-1.0, 0.0], [0.0, 1.0]]), np.array([0.0, 1.25, 3.0]))
+    # made-up corrupt file for the test
+    rows = [("white", _png(white)), ("half", _png(half)), ("bad", b"broken"), ("empty", b"")]
+    images = spark.createDataFrame(rows, "path string, content binary")
+    got = {r["path"]: r for r in I.embed_images(images, I.block_network([first, second]), size=32).collect()}
+    assert got["white"]["embedding"] == pytest.approx([3.0, 0.0, 3.0], abs=1e-5)
+    assert got["half"]["embedding"] == pytest.approx([2.0, 0.25, 3.0], abs=1e-5)
+    assert all(got[k]["embedding"] is None and got[k]["error"] for k in ("bad", "empty"))
+
+
 def test_import_image_folder(spark, tmp_path):
     gray, rgb = np.zeros((5, 7), np.uint8), np.zeros((4, 3, 3), np.uint8)
     # made-up files for the test: two good images, cut and empty ones, and files to skip

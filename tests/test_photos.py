@@ -45,6 +45,14 @@ def test_manifest_stable_under_appends_and_repartitioning(spark, sf001):
     assert all(again[p] == s for p, s in base.items())
 
 
+def test_export_writes_each_image_under_its_number(spark, sf001, tmp_path):
+    numbers = {(r["folder"], r["image_no"]): r["path"] for r in P.numbered_image_export(spark, sf001, str(tmp_path)).collect()}
+    written = spark.read.parquet(f"{tmp_path}/images")
+    assert {(r["folder"], r["image_no"]): r["path"] for r in written.drop("content").collect()} == numbers
+    files = spark.read.parquet(f"{sf001}/photo_files.parquet").select("path", F.col("content").alias("bytes"))
+    assert written.join(files, "path").filter("content = bytes").count() == len(numbers) > 0
+
+
 def test_balanced_sample_bounds(spark, sf001):
     n = 2000
     draws = P.balanced_sample(spark, sf001, n=n, seed=3)

@@ -60,18 +60,3 @@ def test_answer_model_beats_majority(spark, sf001):
     acc = pred.agg(F.avg((F.col("prediction") == F.col("answer_id")).cast("double"))).first()[0]
     top = pred.groupBy("answer_id").count().agg(F.max("count")).first()[0]
     assert n > 0 and acc >= top / n
-
-
-def test_refresh_cache_embeds_only_gaps(spark, sf001):
-    from tessera.operators import features as FS
-    store = spark.read.parquet(f"{sf001}/image_embeddings.parquet")
-    images = spark.read.parquet(f"{sf001}/vqa_questions.parquet").select("image_id")
-    seen = []
-
-    def embed(gaps):
-        seen.append(gaps)
-        return gaps.select("image_id", F.array_repeat(F.lit(1.0), 128).alias("embedding"))
-
-    gaps, merged = FS.refresh_cache(images, store, "vgg16_fc7", 128, embed)
-    assert FS.cache_gaps(images, merged, "vgg16_fc7", 128).count() == 0
-    assert seen[0].count() == gaps.count()
