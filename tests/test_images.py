@@ -78,8 +78,12 @@ def test_embed_and_tag_on_tables(spark, sf001):
     assert ok.count() > 0 and ok.filter(F.size("embedding") != 128).count() == 0
     tags = P.tag_images(spark, sf001)
     assert tags.groupBy("path").agg(F.max("rank").alias("r")).filter("r > 4").count() == 0
-    acc = {r["split"]: r for r in P.transfer_classifier(spark, sf001).collect()}
-    assert "training" in acc
+
+
+def test_transfer_classifier_on_held_out_images(spark, sf01):
+    held_out = [r for r in P.transfer_classifier(spark, sf01).collect() if r["split"] != "training"]
+    right = sum(r["accuracy"] * r["n_rows"] for r in held_out)
+    assert right / sum(r["n_rows"] for r in held_out) > 0.4
 
 
 def test_network_averages_blocks_by_hand(spark):
