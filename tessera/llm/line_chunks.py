@@ -2,15 +2,13 @@
 
 1. Texts are cut into lines: after a line break, and within long lines after
    each word whose hashed last letters are the least among five neighbours, so
-   that lines are short and of similar length.  A rolling hash over two
-   consecutive line hashes puts a chunk boundary wherever it rises, so a shared
-   passage is chunked alike wherever it stands.  A chunk reaches from one
-   boundary to the next, both lines included.
+   that lines are short and of similar length and a shared passage is cut alike
+   wherever it stands.  A chunk is a line with the one after it.
 2. Chunk hashes are counted over all documents.  Those that occur more than
    once mark a bit table of fixed size, which is broadcast.
-3. Chunks that the table lets through are grouped by their bytes.  Where such
-   chunks end inside a shared passage, the lines next to them are compared as
-   well, each together with its neighbour.
+3. Chunks that the table lets through are grouped by their bytes, unless the
+   marked lines around them are too short to be cut.  A chunk that the table
+   lets through by mistake finds no partner and changes nothing.
 4. All occurrences but the first are cut from the texts, if together with
    adjoining ones they have at least ``min_words`` words.
 """
@@ -27,8 +25,6 @@ from tessera.tables import read_table
 
 MIN_WORDS = 25
 TABLE_BITS = 26
-#: Lines beyond the outermost complete chunk that are compared one by one.
-_REACH = 5
 _SPACE = byte_class((0x09, 0x0D), (0x20, 0x20))
 
 
@@ -64,36 +60,27 @@ class Lines:
         self.doc = np.searchsorted(stops, self.starts, "right")
         self.first = np.searchsorted(self.doc, np.arange(len(texts) + 1))
         hashes = span_hashes(data, self.starts, self.ends - 1)
-        same = self.doc[1:] == self.doc[:-1]
-        rolled = window_hashes(hashes, 2)
-        rises = np.flatnonzero((rolled[1:] > rolled[:-1]) & same[1:] & same[:-1])
-        together = self.doc[rises[1:]] == self.doc[rises[:-1]]
-        self.low, self.high = rises[:-1][together], rises[1:][together]  # first and last line of each chunk
-        self.words = np.concatenate([[0], np.cumsum(_SPACE[data])])[self.ends]
-        self.chunks = span_hashes(data, self.starts[self.low], self.ends[self.high] - 1)
-
-    def text(self, low: int, high: int) -> bytes:
-        return self.blob[self.starts[low]:self.ends[high] - 1]
+        self.low = np.flatnonzero(self.doc[1:] == self.doc[:-1])  # first line of each chunk
+        self.chunks = window_hashes(hashes, 2)[self.low]
+        #: White space before each line; a line has at most as many words as white space.
+        self.spaces = np.concatenate([[0], np.cumsum(_SPACE[data])])[np.concatenate([[0], self.ends])]
 
     def candidates(self, table: np.ndarray, min_words: int):
-        """(document, compared bytes, first line to cut, last line to cut) of
-        runs of marked chunks; shorter runs can't add up to ``min_words``."""
+        """(document, compared bytes, first line) of marked chunks.  Those whose
+        adjoining marked lines have fewer than ``min_words`` words in all are
+        left out, as nothing of them could be cut."""
         slot = self.chunks >> np.uint64(64 - TABLE_BITS)
         seen = (table[slot >> np.uint64(6)] >> (slot & np.uint64(63))) & np.uint64(1) == 1
-        low, high = self.low[seen], self.high[seen]
-        starts = np.flatnonzero(np.concatenate([[True], low[1:] > high[:-1]])[:len(low)])
-        for i, k in zip(starts.tolist(), [*starts[1:].tolist(), len(low)]):
-            a, b = int(low[i]), int(high[k - 1])
-            if 2 * (self.words[b] - self.words[a]) < min_words:
-                continue
-            doc = int(self.doc[a])
-            begin, end = int(self.first[doc]), int(self.first[doc + 1])
-            for x, y in zip(low[i:k].tolist(), high[i:k].tolist()):
-                yield doc, self.text(x, y), x - begin, y - begin
-            for x in range(max(begin, a - _REACH), a):
-                yield doc, self.text(x, x + 1), x - begin, x - begin
-            for x in range(b + 1, min(end, b + 1 + _REACH)):
-                yield doc, self.text(x - 1, x), x - begin, x - begin
+        low = self.low[seen]
+        doc = self.doc[low]
+        apart = (low[1:] > low[:-1] + 2) | (doc[1:] != doc[:-1])
+        starts = np.flatnonzero(np.concatenate([[True], apart])[:len(low)])
+        stops = np.append(starts[1:], len(low))[:len(starts)]
+        enough = self.spaces[low[stops - 1] + 2] - self.spaces[low[starts]] >= min_words
+        kept = np.repeat(enough, stops - starts)
+        low, doc = low[kept], doc[kept]
+        begins, ends = self.starts[low].tolist(), (self.ends[low + 1] - 1).tolist()
+        return doc, [self.blob[a:b] for a, b in zip(begins, ends)], low - self.first[doc]
 
 
 def _blocks(column: pa.Array):
@@ -122,11 +109,12 @@ def _repeated_table(docs: DataFrame) -> np.ndarray:
     return table
 
 
-def _without_lines(text: bytes, spans: list[dict], min_words: int) -> bytes:
+def _without_lines(text: bytes, chunks: list[int], min_words: int) -> bytes:
+    """The text without the chunks that begin at the given lines."""
     lines = Lines([text])
     cut = np.zeros(len(lines.starts) + 2, dtype=np.int8)
-    for span in spans:
-        cut[span["low"] + 1:span["high"] + 2] = 1
+    for low in chunks:
+        cut[low + 1:low + 3] = 1
     edges = np.flatnonzero(np.diff(cut))
     kept, at = [], 0
     for a, b in zip(edges[::2].tolist(), edges[1::2].tolist()):
@@ -155,23 +143,22 @@ def remove_repeated_chunks(docs: DataFrame, key: str = "doc_id", text: str = "te
         for batch in slices(batches, 2048):
             keys, rows = batch.column("key"), batch.column("row")
             for first, lines in _blocks(batch.column("text")):
-                found = list(lines.candidates(table.value, min_words))
-                if found:
-                    doc, chunk, low, high = zip(*found)
-                    at = pa.array([first + d for d in doc])
+                doc, chunk, low = lines.candidates(table.value, min_words)
+                if len(doc):
+                    at = pa.array(first + doc)
                     yield pa.RecordBatch.from_pydict({
                         "key": keys.take(at), "row": rows.take(at), "chunk": pa.array(chunk, pa.binary()),
-                        "low": pa.array(low, pa.int32()), "high": pa.array(high, pa.int32())})
+                        "low": pa.array(low, pa.int32())})
 
-    found = texts.mapInArrow(compare, f"key {key_type}, row long, chunk binary, low int, high int")
+    found = texts.mapInArrow(compare, f"key {key_type}, row long, chunk binary, low int")
     # The bytes are compared once, here.  Occurrences then find their group by a
     # 128-bit digest, and a chunk that is very common can be split over tasks.
     digest = [F.xxhash64("chunk").alias("digest"), F.xxhash64(F.lit(1), "chunk").alias("digest2")]
     firsts = (found.groupBy("chunk").agg(F.min(F.struct("key", "row", "low")).alias("first"), F.count(F.lit(1)).alias("n"))
               .filter("n > 1").select(*digest, F.struct("first.row", "first.low").alias("first")))
-    cuts = (found.select(*digest, "row", "low", "high").join(firsts, ["digest", "digest2"])
+    cuts = (found.select(*digest, "row", "low").join(firsts, ["digest", "digest2"])
             .filter(F.struct("row", "low") != F.col("first"))
-            .groupBy("row").agg(F.collect_set(F.struct("low", "high")).alias("cuts")))
+            .groupBy("row").agg(F.collect_set("low").alias("cuts")))
 
     named = docs.select(F.struct(*docs.columns).alias("doc"), row.alias("row"))
     marked = named.join(cuts, "row", "left").select("doc", "cuts")

@@ -101,6 +101,26 @@ def test_repeated_passages_stay_once_and_the_rest_is_untouched(spark, odd):
     assert out.filter("text IS NULL").count() == 2
 
 
+def test_no_short_shared_passage_is_left_whole(spark):
+    texts = [f"{words(i + j, 40)} {words(i, 50)} {words(i + 2 * j, 40)}" for i in range(500) for j in (1000, 3000)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(4)
+    new = {r["doc_id"]: r["text"] for r in line_chunks.remove_repeated_chunks(docs).collect()}
+    assert [i for i in new if i % 2 and new[i] == texts[i]] == []
+
+
+def test_passage_edges_are_cut_from_a_text_that_has_a_copy(spark):
+    texts = []
+    for i in range(40):
+        whole = f"{words(i + 1000, 60)} {words(i, 50)} {words(i + 2000, 60)}"
+        texts += [f"{words(i + 3000, 60)} {words(i, 50)} {words(i + 4000, 60)}", whole, whole]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(4)
+    new = {r["doc_id"]: r["text"] for r in line_chunks.remove_repeated_chunks(docs).collect()}
+    left = [len(new[i].split()) - 120 for i in range(1, 120, 3)]
+    # Only what shares a line with the text around the passage stays.
+    assert min(left) >= 0 and sum(left) / len(left) < 8
+    assert all(len(new[i].split()) < 10 for i in range(2, 120, 3))
+
+
 def test_lines_do_not_depend_on_the_texts_around():
     texts = ["", " ", "a", " a b c d e", "\n\n a  b", "x y z x y z x y z", words(1, 300), "b a", words(2, 40) + "\n" + words(3, 40)]
     block = line_chunks.Lines([t.encode() for t in texts])
