@@ -25,6 +25,8 @@ from tessera.tables import read_table
 
 MIN_WORDS = 25
 TABLE_BITS = 26
+#: Leading hash bits by which chunks are counted; the bytes decide later on.
+_COUNT_BITS = 40
 _SPACE = byte_class((0x09, 0x0D), (0x20, 0x20))
 
 
@@ -95,13 +97,12 @@ def _repeated_table(docs: DataFrame) -> np.ndarray:
     def count(batches):
         for batch in batches:
             for _, lines in _blocks(batch.column("text")):
-                chunks, n = np.unique(lines.chunks, return_counts=True)
-                yield pa.RecordBatch.from_pydict({"chunk": pa.array(chunks.view(np.int64)), "many": pa.array(n > 1)})
+                chunks, n = np.unique(lines.chunks >> np.uint64(64 - _COUNT_BITS), return_counts=True)
+                yield pa.RecordBatch.from_pydict({"chunk": pa.array(chunks.view(np.int64)), "n": pa.array(n)})
 
-    counts = docs.select("text").mapInArrow(count, "chunk long, many boolean")
-    slot = F.shiftrightunsigned("chunk", 64 - TABLE_BITS)
-    words = (counts.groupBy("chunk").agg((F.max("many") | (F.count(F.lit(1)) > 1)).alias("repeated"))
-             .filter("repeated").select(slot.alias("slot"))
+    counts = docs.select("text").mapInArrow(count, "chunk long, n long")
+    slot = F.shiftright("chunk", _COUNT_BITS - TABLE_BITS)
+    words = (counts.groupBy("chunk").agg(F.sum("n").alias("n")).filter("n > 1").select(slot.alias("slot"))
              .groupBy(F.shiftright("slot", 6).alias("word"))
              .agg(F.expr("bit_or(shiftleft(1L, cast(slot & 63 AS int)))").alias("bits"))).toArrow()
     table = np.zeros(1 << (TABLE_BITS - 6), dtype=np.uint64)
