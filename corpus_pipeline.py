@@ -20,8 +20,12 @@ from tessera.tables import read_table
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents whose language can be told; texts without letters go."""
-    found = identify_language(docs, fit_languages(docs))
+    """Documents whose language can be told; texts without letters go.  Where no
+    document has a language label, all texts with letters stay."""
+    model = fit_languages(docs.filter(F.col("lang") != UNDETERMINED))
+    if not model.languages:
+        return docs.filter(F.col("text").rlike(r"\p{L}"))
+    found = identify_language(docs, model)
     return found.filter(F.col("lang_pred") != UNDETERMINED).select(*docs.columns)
 
 

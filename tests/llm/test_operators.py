@@ -9,6 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from tessera.llm import (
     chat, decontamination, language, language_model, line_chunks, nearest_vectors, packing, simhash, spans,
     token_counts, toxicity)
@@ -154,6 +155,13 @@ def test_languages_on_held_out_rows_and_odd_ones(spark, odd):
     assert {r["lang_pred"] for r in none.collect()} == {"und"}
 
 
+def test_unlabelled_documents_with_letters_stay_in_the_corpus(spark, odd):
+    for label in (None, language.UNDETERMINED):
+        kept = corpus_pipeline.keep_known_languages(spark, odd.withColumn("lang", F.lit(label).cast("string")), "")
+        assert kept.columns == odd.columns
+        assert sorted(str(r["doc_id"]) for r in kept.collect()) == ["4", "5", "5", "6", "7", "9", "None"]
+
+
 def test_packing_keeps_every_token_and_constraint(spark, odd):
     rows = [(i, "big" if i % 3 else f"s{i % 11}", i % 40, 1 + i * 37 % 700) for i in range(2000)] + [(None, None, None, None)] * 5
     docs = spark.createDataFrame(rows, "doc_id long, source string, cluster long, length int")
