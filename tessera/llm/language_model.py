@@ -7,14 +7,17 @@ words share one with words of the same ending.  The end of a text is a token.
 
 * Word counts are exact and gathered from every training text.  Counts of the
   commonest words are broadcast (at most ``HEAD_WORDS``); the rest are joined.
-* The network (NumPy, truncated backpropagation) is trained on a hash-chosen
-  sample of about ``sample_texts`` whole training texts.
+* The network (NumPy, truncated backpropagation) starts from a fit on a
+  hash-chosen sample of about ``sample_texts`` whole texts.  Every task then
+  carries it on over all of its training texts, and the weights that the tasks
+  arrive at are averaged by their numbers of tokens.
 * Texts are scored whole, many side by side, in windows of ``WINDOW`` tokens
   that hand their state on.
 """
 
 from __future__ import annotations
 
+import copy
 import math
 
 import numpy as np
@@ -95,6 +98,16 @@ class GatedModel:
         draw = lambda *shape: (rng.standard_normal(shape) * 0.1).astype(np.float32)
         self.params = {"x": draw(n, 3 * h), "u": draw(h, 3 * h), "out": draw(h, n),
                        "bias": np.log(share).astype(np.float32)}
+        self.moments = {k: (np.zeros_like(v), np.zeros_like(v)) for k, v in self.params.items()}
+        self.updates = 0
+
+    def weights(self) -> np.ndarray:
+        return np.concatenate([v.ravel() for v in self.params.values()])
+
+    def set_weights(self, flat: np.ndarray) -> None:
+        cuts = np.cumsum([v.size for v in self.params.values()])[:-1]
+        for (name, old), new in zip(list(self.params.items()), np.split(flat.astype(np.float32), cuts)):
+            self.params[name] = new.reshape(old.shape)
 
     def run(self, state: np.ndarray, before: np.ndarray) -> tuple[np.ndarray, list]:
         """States after each of the window's inputs (time, text), and what the
@@ -143,28 +156,30 @@ class GatedModel:
             d_past = np.hstack([d_reset, d_keep, d_new * reset])
             out["u"] += state.T @ d_past
             later = grad * keep + d_past @ self.params["u"].T
-        rows = np.zeros((before.size, len(self.params["bias"])), dtype=np.float32)
-        rows[np.arange(before.size), before.ravel()] = 1
-        out["x"] = rows.T @ given.reshape(-1, 3 * h)
+        order = np.argsort(before, axis=None, kind="stable")
+        inputs = before.ravel()[order]
+        first = np.flatnonzero(np.diff(inputs, prepend=-1))
+        out["x"] = np.zeros_like(self.params["x"])
+        out["x"][inputs[first]] = np.add.reduceat(given.reshape(-1, 3 * h)[order], first, axis=0)
         return out
 
     def fit(self, texts: list[np.ndarray], passes: int = 2, side_by_side: int = 64, rate: float = 0.01) -> "GatedModel":
-        """Adam over windows; each text is read whole, its state carried on."""
+        """Adam over windows; each text is read whole, its state carried on.
+        A further call goes on where the last one ended."""
         texts = sorted(texts, key=len, reverse=True)
         groups = [texts[i:i + side_by_side] for i in range(0, len(texts), side_by_side)]
-        moments = {k: (np.zeros_like(v), np.zeros_like(v)) for k, v in self.params.items()}
-        order, updates = np.random.default_rng(1), 0
+        order = np.random.default_rng(1)
         for _ in range(passes):
             for g in order.permutation(len(groups)):
                 for before, target, live, state in windows(groups[g]):
                     states, tape = self.run(state(), before)
-                    updates += 1
+                    self.updates += 1
                     for name, slope in self.slopes(before, target, live, states, tape).items():
-                        mean, square = moments[name]
+                        mean, square = self.moments[name]
                         mean += 0.1 * (slope - mean)
                         square += 0.01 * (slope * slope - square)
-                        self.params[name] -= rate * (mean / (1 - 0.9 ** updates)) / (
-                            np.sqrt(square / (1 - 0.99 ** updates)) + 1e-6)
+                        self.params[name] -= rate * (mean / (1 - 0.9 ** self.updates)) / (
+                            np.sqrt(square / (1 - 0.99 ** self.updates)) + 1e-6)
                     state(states[-1])
         return self
 
@@ -265,6 +280,26 @@ def score_texts(docs: DataFrame, training: DataFrame, key: str = "doc_id", text:
               .orderBy("classes").toArrow())
     model = GatedModel(vocabulary.class_mass / vocabulary.class_mass.sum()).fit(
         [np.frombuffer(c, np.int16) for c in sample["classes"].to_pylist()])
+    start = spark.sparkContext.broadcast(model)
+
+    def train(batches):
+        own, n_tokens = copy.deepcopy(start.value), 0
+        for batch in slices(batches, 2048):
+            texts = [c for c, _, _ in _class_sequences(utf8(batch.column("text")), shared.value)]
+            own.fit(texts, passes=1, side_by_side=256, rate=0.003)
+            n_tokens += sum(len(t) for t in texts)
+        if n_tokens:
+            weights = own.weights().astype(float)
+            yield pa.RecordBatch.from_pydict({
+                "place": pa.array(np.arange(len(weights))), "total": pa.array(weights * n_tokens),
+                "n": pa.array(np.full(len(weights), n_tokens))})
+
+    means = (training.mapInArrow(train, "place long, total double, n long").groupBy("place")
+             .agg((F.sum("total") / F.sum("n")).alias("mean")).orderBy("place").toArrow())
+    if means.num_rows:
+        # Rounded, as the order of the sums may vary.
+        model = copy.deepcopy(model)
+        model.set_weights(means["mean"].to_numpy().round(6))
     network = spark.sparkContext.broadcast(model)
     end_log, unseen = math.log10(n_texts + 0.5), math.log10(0.5)
     schema = ("n_tokens long, n_known long, logs double, chance double, "

@@ -263,3 +263,12 @@ def test_language_model_slopes_and_held_out_gain(spark, odd):
     assert scores.count() == 400 + odd.count() and scores.filter("score IS NULL OR isnan(score)").count() == 0
     held = scores.filter("doc_id BETWEEN 300 AND 399").agg(F.avg("score"), F.avg("base_score")).first()
     assert held[0] > held[1] + 5
+
+
+def test_language_model_learns_context_from_texts_outside_the_sample(spark):
+    halves = [[f"{c}{i}" for i in range(40)] for c in "ab"]
+    docs = spark.createDataFrame([(i, " ".join(random.Random(i).choices(halves[i % 2], k=60))) for i in range(12000)],
+                                 "doc_id long, text string")
+    scores = language_model.score_texts(docs.filter("doc_id < 200"), docs.filter("doc_id >= 200"), sample_texts=0)
+    mean = scores.agg(F.avg("score"), F.avg("base_score")).first()
+    assert mean[0] > mean[1] + 5
