@@ -6,11 +6,14 @@ import base64
 import os
 
 import numpy as np
+import regex
 import tiktoken
 
 #: How the tokenizer's authors split text before merging.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 RANK_FILE = "byte_bpe_50k.tiktoken"
+#: Longer runs of white space would exhaust the stack of the splitting pattern.
+LONGEST_BLANK = 10_000
 
 
 class ByteTokenizer:
@@ -34,16 +37,30 @@ class ByteTokenizer:
             self._encoding = tiktoken.Encoding("bytes", pat_str=PATTERN, mergeable_ranks=self.ranks, special_tokens={})
         return self._encoding
 
+    @property
+    def sizes(self) -> np.ndarray:
+        """The bytes of each token."""
+        if self._sizes is None:
+            self._sizes = np.zeros(max(self.ranks.values()) + 1, dtype=np.int64)
+            for token, rank in self.ranks.items():
+                self._sizes[rank] = len(token)
+        return self._sizes
+
     def encode(self, text: str) -> list[int]:
-        return self.encoding.encode_ordinary(text)
+        if len(text) <= LONGEST_BLANK:
+            return self.encoding.encode_ordinary(text)
+        # The pattern takes a run of blanks up to the last one before a word as one stretch.
+        tokens, at = [], 0
+        for run in regex.finditer(r"\s{%d,}" % LONGEST_BLANK, text):
+            end = run.end() - (run.end() < len(text))
+            tokens += self.encoding.encode_ordinary(text[at:run.start()])
+            tokens += self.encoding._encode_single_piece(text[run.start():end])
+            at = end
+        return tokens + self.encoding.encode_ordinary(text[at:])
 
     def decode(self, tokens: list[int]) -> str:
         return self.encoding.decode_bytes(tokens).decode()
 
     def ends(self, text: str) -> np.ndarray:
         """The byte position after each token of the text."""
-        if self._sizes is None:
-            self._sizes = np.zeros(max(self.ranks.values()) + 1, dtype=np.int64)
-            for token, rank in self.ranks.items():
-                self._sizes[rank] = len(token)
-        return np.cumsum(self._sizes[self.encode(text)])
+        return np.cumsum(self.sizes[self.encode(text)])
