@@ -6,7 +6,8 @@ pair on top is joined and the pairs around it are offered anew, until none is
 left.  Characters that no piece covers become byte pieces.
 
 No piece goes on after a space that ends a word, so words are encoded apart and
-frequent ones only once.  Every Arrow batch is also encoded by the sentencepiece
+frequent ones only once.  The agendas of a batch's new words advance together,
+one join each at a time; a longer stretch has a heap of its own.  Every Arrow batch is also encoded by the sentencepiece
 library, and each row says whether both agree.
 """
 
@@ -15,8 +16,10 @@ from __future__ import annotations
 import os
 import re
 from heapq import heapify, heappop, heappush
+from itertools import chain
 from operator import add
 
+import numpy as np
 import pyarrow as pa
 import sentencepiece
 from pyspark.sql import DataFrame, SparkSession
@@ -30,6 +33,7 @@ SPACE = "▁"
 #: Words remembered by each Python worker, and their greatest length.
 REMEMBERED, REMEMBERED_CHARS = 1 << 19, 24
 _POSITION = (1 << 32) - 1
+_NEVER, _CHARS = 1 << 62, 0x110000
 
 
 class PieceVocabulary:
@@ -65,6 +69,28 @@ class PieceVocabulary:
         inner = any(re.search(f"[^{SPACE}]{SPACE}", piece) for piece in self.ids)
         self.words = re.compile("(?s).+" if inner else f"{SPACE}+[^{SPACE}]*|[^{SPACE}]+")
         self.known: dict[str, tuple] = {}
+        self._load_pairs()
+
+    def _load_pairs(self):
+        """Symbols as numbers: the id of a piece; for other characters their code after all ids."""
+        self.n_ids = self.library.get_piece_size()
+        number = lambda text: self.ids.get(text, self.n_ids + ord(text) if len(text) == 1 else None)
+        self.numbers = np.arange(self.n_ids, self.n_ids + _CHARS)
+        pairs = []
+        for piece, i in self.ids.items():
+            if len(piece) == 1:
+                self.numbers[ord(piece)] = i
+            for at in range(1, len(piece)):
+                left, right = number(piece[:at]), number(piece[at:])
+                if left is not None and right is not None:
+                    pairs.append((left * (self.n_ids + _CHARS) + right, self.place[piece], i))
+        # The last row stands for pairs that don't join.
+        self.pairs, self.pair_places, self.joined = np.array(sorted(pairs) + [(_NEVER, _NEVER, 0)]).T.copy()
+
+    def _find(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        keys = left * (self.n_ids + _CHARS) + right
+        at = np.searchsorted(self.pairs, keys)
+        return np.where(self.pairs[at] == keys, at, -1)
 
     def merge(self, text: str) -> tuple[int, ...]:
         """The ids of a stretch of normalised text, by the agenda."""
@@ -93,24 +119,58 @@ class PieceVocabulary:
         out = []
         for symbol in filter(None, symbols):
             found = self.ids.get(symbol)
-            if found is None:
-                out += [self.bytes[b] for b in symbol.encode()]
-            else:
-                out.append(found)
+            out += [self.bytes[b] for b in symbol.encode()] if found is None else [found]
         return tuple(out)
 
-    def encode(self, text: str) -> list[int]:
-        """The ids of a whole text, without an end token."""
-        known, out = self.known, []
-        for word in self.words.findall(self.library.normalize(text)):
-            ids = known.get(word)
-            if ids is None:
-                ids = self.merge(word)
-                if len(word) <= REMEMBERED_CHARS:
-                    if len(known) == REMEMBERED:
-                        known.clear()
-                    known[word] = ids
-            out += ids
+    def merge_words(self, words: list[str]) -> list[tuple[int, ...]]:
+        """``merge`` for many short words at once."""
+        symbols = self.numbers[np.frombuffer("".join(words).encode("utf-32-le"), dtype=np.uint32)]
+        word = np.repeat(np.arange(len(words)), [len(w) for w in words])
+        # The pair that begins at each symbol.
+        pair = np.append(np.where(word[1:] == word[:-1], self._find(symbols[:-1], symbols[1:]), -1), -1)
+        done = []
+        while len(word):
+            first = np.flatnonzero(np.diff(word, prepend=-1))
+            top = np.minimum.reduceat(self.pair_places[pair] + np.arange(len(word)), first)
+            # Words without a pair that joins are set aside.
+            live = np.repeat(top < _NEVER, np.diff(first, append=len(word)))
+            done.append((word[~live], symbols[~live]))
+            i = (np.cumsum(live) - 1)[top[top < _NEVER] & _POSITION]
+            symbols, word, pair = symbols[live], word[live], pair[live]
+            symbols[i] = self.joined[pair[i]]
+            stays = np.ones(len(word), dtype=bool)
+            stays[i + 1] = False
+            i = (np.cumsum(stays) - 1)[i]
+            symbols, word, pair = symbols[stays], word[stays], pair[stays]
+            for left in (i[i > 0] - 1, i):
+                right = np.minimum(left + 1, len(word) - 1)
+                near = (word[left] == word[right]) & (left < right)
+                pair[left] = np.where(near, self._find(symbols[left], symbols[right]), -1)
+        word, symbols = map(np.concatenate, zip(*done))
+        order = np.argsort(word, kind="stable")
+        word, symbols = word[order], symbols[order]
+        ends = np.searchsorted(word, np.arange(len(words) + 1)).tolist()
+        ids = symbols.tolist()
+        found = [tuple(ids[a:b]) for a, b in zip(ends, ends[1:])]
+        for w in np.unique(word[symbols >= self.n_ids]).tolist():
+            found[w] = tuple(chain.from_iterable(
+                [i] if i < self.n_ids else [self.bytes[b] for b in chr(i - self.n_ids).encode()] for i in found[w]))
+        return found
+
+    def encode(self, texts: list[str]) -> list[list[int]]:
+        """The ids of whole texts, without an end token."""
+        words = [self.words.findall(self.library.normalize(text)) for text in texts]
+        if len(self.known) > REMEMBERED:
+            self.known.clear()
+        new = set().union(*words).difference(self.known)
+        short = [w for w in new if len(w) <= REMEMBERED_CHARS]
+        if short:
+            self.known.update(zip(short, self.merge_words(short)))
+        long = new.difference(short)
+        self.known.update((w, self.merge(w)) for w in long)
+        out = [list(chain.from_iterable(map(self.known.__getitem__, text))) for text in words]
+        for w in long:
+            del self.known[w]
         return out
 
 
@@ -127,7 +187,7 @@ def encode_pieces(docs: DataFrame, vocabulary: PieceVocabulary, key: str = "doc_
         end = own.library.eos_id()
         for batch in slices(batches, 256):
             texts = [t or "" for t in batch.column("text").to_pylist()]
-            ids = [own.encode(t) + [end] for t in texts]
+            ids = [ids + [end] for ids in own.encode(texts)]
             expected = own.library.encode(texts, add_eos=True, num_threads=1)
             yield pa.RecordBatch.from_arrays(
                 [batch.column("key"), pa.array(ids, pa.list_(pa.int32())), pa.array(own.library.decode(ids), pa.string()),
