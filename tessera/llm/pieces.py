@@ -7,8 +7,10 @@ left.  Characters that no piece covers become byte pieces.
 
 No piece goes on after a space that ends a word, so words are encoded apart and
 frequent ones only once.  The agendas of a batch's new words advance together,
-one join each at a time; a longer stretch has a heap of its own.  Every Arrow batch is also encoded by the sentencepiece
-library, and each row says whether both agree.
+one join each at a time; a longer stretch has a heap of its own.
+
+The sentencepiece library encodes the new words of every Arrow batch as well, and
+each row says whether both agree on all of its words.
 """
 
 from __future__ import annotations
@@ -61,6 +63,8 @@ class PieceVocabulary:
         self.bytes = [i for i in ids if library.is_byte(i)]
         if len(self.bytes) != 256 or any(map(library.is_unused, ids)):
             raise ValueError("the vocabulary must have all byte pieces and no unused ones")
+        if library.normalize("a") != SPACE + "a":
+            raise ValueError("the vocabulary must put a space before a text")
         self.ids = {library.id_to_piece(i): i for i in ids
                     if not (library.is_byte(i) or library.is_control(i) or library.is_unknown(i))}
         scores = {piece: library.get_score(i) for piece, i in self.ids.items()}
@@ -69,6 +73,8 @@ class PieceVocabulary:
         inner = any(re.search(f"[^{SPACE}]{SPACE}", piece) for piece in self.ids)
         self.words = re.compile("(?s).+" if inner else f"{SPACE}+[^{SPACE}]*|[^{SPACE}]+")
         self.known: dict[str, tuple] = {}
+        #: Words that the library encodes otherwise.
+        self.disputed: set[str] = set()
         self._load_pairs()
 
     def _load_pairs(self):
@@ -157,8 +163,9 @@ class PieceVocabulary:
                 [i] if i < self.n_ids else [self.bytes[b] for b in chr(i - self.n_ids).encode()] for i in found[w]))
         return found
 
-    def encode(self, texts: list[str]) -> list[list[int]]:
-        """The ids of whole texts, without an end token."""
+    def encode(self, texts: list[str]) -> tuple[list[list[int]], list[bool]]:
+        """The ids of whole texts, without an end token, and whether the library
+        agrees on every word of them."""
         words = [self.words.findall(self.library.normalize(text)) for text in texts]
         if len(self.known) > REMEMBERED:
             self.known.clear()
@@ -168,16 +175,20 @@ class PieceVocabulary:
             self.known.update(zip(short, self.merge_words(short)))
         long = new.difference(short)
         self.known.update((w, self.merge(w)) for w in long)
+        # The library puts the first space itself; a single one has nothing to join.
+        new = [w for w in new if w != SPACE]
+        self.disputed.update(w for w, ids in zip(new, self.library.encode([w[1:] for w in new], num_threads=1))
+                             if tuple(ids) != self.known[w])
         out = [list(chain.from_iterable(map(self.known.__getitem__, text))) for text in words]
         for w in long:
             del self.known[w]
-        return out
+        return out, [self.disputed.isdisjoint(text) if self.disputed else True for text in words]
 
 
 def encode_pieces(docs: DataFrame, vocabulary: PieceVocabulary, key: str = "doc_id", text: str = "text") -> DataFrame:
     """``key``, ``ids`` (array<int>, an end token last), ``decoded`` (the text
-    that the ids stand for) and ``agrees`` (whether the library gives the same
-    ids), one row per row of ``docs``.
+    that the ids stand for) and ``agrees`` (whether the library encodes every
+    word alike), one row per row of ``docs``.
 
     A null text counts as empty and has the end token only."""
     shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
@@ -187,11 +198,11 @@ def encode_pieces(docs: DataFrame, vocabulary: PieceVocabulary, key: str = "doc_
         end = own.library.eos_id()
         for batch in slices(batches, 256):
             texts = [t or "" for t in batch.column("text").to_pylist()]
-            ids = [ids + [end] for ids in own.encode(texts)]
-            expected = own.library.encode(texts, add_eos=True, num_threads=1)
+            ids, agrees = own.encode(texts)
+            ids = [i + [end] for i in ids]
             yield pa.RecordBatch.from_arrays(
                 [batch.column("key"), pa.array(ids, pa.list_(pa.int32())), pa.array(own.library.decode(ids), pa.string()),
-                 pa.array([a == b for a, b in zip(ids, expected)])], ["key", "ids", "decoded", "agrees"])
+                 pa.array(agrees)], ["key", "ids", "decoded", "agrees"])
 
     narrow = docs.select(F.col(key).alias("key"), F.col(text).cast("string").alias("text"))
     kind = docs.schema[key].dataType.simpleString()

@@ -51,7 +51,7 @@ def test_long_and_short_stretches_are_merged_alike():
     words = [w for t in TEXTS if t for w in vocabulary.words.findall(vocabulary.library.normalize(t))]
     assert vocabulary.merge_words(words) == [vocabulary.merge(w) for w in words]
     text = "ab" * 200_000
-    assert vocabulary.encode([text]) == vocabulary.library.encode([text])
+    assert vocabulary.encode([text]) == (vocabulary.library.encode([text]), [True])
 
 
 def test_known_words_are_forgotten_when_there_are_too_many(monkeypatch):
@@ -59,10 +59,16 @@ def test_known_words_are_forgotten_when_there_are_too_many(monkeypatch):
     vocabulary = pieces.PieceVocabulary()
     for i in range(20):
         text = f"a{i} b{i} the end"
-        assert vocabulary.encode([text]) == vocabulary.library.encode([text])
+        assert vocabulary.encode([text]) == (vocabulary.library.encode([text]), [True])
         assert len(vocabulary.known) < 12
 
 
+def test_a_word_that_the_library_encodes_otherwise_is_told():
+    vocabulary = pieces.PieceVocabulary()
+    vocabulary.pair_places[:] = pieces._NEVER
+    assert vocabulary.encode(["", "the end"])[1] == [True, False]
+
+
 def test_common_ends_equal_set_intersection():
     draw = random.Random(4)
     for _ in range(300):
