@@ -31,13 +31,42 @@ def video_keyframes(spark: SparkSession, tables_dir: str, ratio: float = RATIO,
     # and the keyframe rows both read it.
     matches = checkpointed(V.match_adjacent_frames(kp, ratio))
     keys = checkpointed(V.select_keyframes(matches, threshold))
+    _export_keyframes(kp, keys, sub(output_dir(spark, "video_keyframes", out_dir), "keyframes"))
+    return keys.select("video_id", "frame_no", "pair_no", "ratio", "ts_ms")
+
+
+def _export_keyframes(kp: DataFrame, keys: DataFrame, path: str) -> None:
+    """Each keyframe's keypoints under the name '<pair_no>_<ratio>', one folder per video."""
     named = keys.withColumn("name", F.concat_ws("_", F.col("pair_no").cast("string"),
                                                 F.coalesce(F.col("ratio").cast("string"), F.lit("null"))))
     export = V.unique_keypoints(kp).join(named.select("video_id", "frame_no", "name"),
                                          ["video_id", "frame_no"])
-    export.write.mode("overwrite").partitionBy("video_id").parquet(
-        sub(output_dir(spark, "video_keyframes", out_dir), "keyframes"))
-    return keys.select("video_id", "frame_no", "pair_no", "ratio", "ts_ms")
+    export.write.mode("overwrite").partitionBy("video_id").parquet(path)
+
+
+def consistent_frame_matches(spark: SparkSession, tables_dir: str, ratio: float = RATIO) -> DataFrame:
+    """Matches between neighbouring frames, and how many of them one affine
+    movement of the picture explains."""
+    checked = V.check_movement(*V.keypoint_matches(read_table(spark, tables_dir, "video_keypoints"), ratio))
+    return checked.select("video_id", "pair_no", "frame_no", "next_frame_no", "matches", "n_consistent", "transform")
+
+
+def video_digest(spark: SparkSession, tables_dir: str, ratio: float = RATIO, threshold: float = THRESHOLD,
+                 out_dir: str | None = None) -> DataFrame:
+    """Each video's keyframes by geometrically checked matches, with one tag
+    each.  Keyframes are exported as in ``video_keyframes``, and their number per
+    video is written to ``keyframe_counts``."""
+    kp = read_table(spark, tables_dir, "video_keypoints")
+    out = output_dir(spark, "video_digest", out_dir)
+    checked = checkpointed(V.check_movement(*V.keypoint_matches(kp, ratio)))
+    keys = V.select_keyframes(checked.drop("matches").withColumnRenamed("n_consistent", "matches"), threshold)
+    times = kp.groupBy("video_id", "frame_no").agg(F.min("ts_ms").alias("ts_ms"))
+    keys = checkpointed(keys.drop("ts_ms").join(times, ["video_id", "frame_no"]))
+    _export_keyframes(kp, keys, sub(out, "keyframes"))
+    keys.groupBy("video_id").agg(F.count(F.lit(1)).alias("n_keyframes")).write.mode("overwrite").parquet(
+        sub(out, "keyframe_counts"))
+    return V.summarize_keyframes(keys, read_table(spark, tables_dir, "frame_tags")).select(
+        "video_id", "frame_no", "pair_no", "ts_ms", "ratio", "tag")
 
 
 def keyframe_tag_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
