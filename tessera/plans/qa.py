@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from tessera.functions.text import regex_tokens
 from tessera.operators import features as FS
 from tessera.operators import qa as Q
+from tessera.operators import sequence as S
 from tessera.operators.ordinals import row_numbers
 from tessera.operators.scores import batch_mean_accuracy as _batch_mean_accuracy
 from tessera.plans.common import output_dir, sub, write_parquet
@@ -306,14 +307,46 @@ def qa_answer_model(spark: SparkSession, tables_dir: str, max_iter: int = 100, r
         built["tokens"].write.mode("overwrite").parquet(sub(folder, "question_vocabulary"))
     pred = model.transform(data.filter(F.col("split") == "val")).select(
         "pos", "answer_id", F.col("prediction").cast("int").alias("prediction"))
+    train.unpersist()
+    return _report_predictions(pred, out)
+
+
+def _report_predictions(pred: DataFrame, out: str) -> DataFrame:
+    """Write val predictions and their batch mean accuracy."""
     pred = write_parquet(pred, sub(out, "predictions"))
     scored = pred.select(F.col("pos").alias("score_id"), F.lit(True).alias("scored"),
                          F.col("answer_id").alias("true_id"), "prediction")
     _batch_mean_accuracy(scored, 200).write.mode("overwrite").parquet(sub(out, "batch_mean_accuracy"))
-    train.unpersist()
     return pred
 
 
+def question_sequence_model(spark: SparkSession, tables_dir: str, passes: int = 5, resume_from: str | None = None,
+                            out_dir: str | None = None) -> DataFrame:
+    """A recurrent network that reads a question's token ids in order, then its
+    image embedding, and picks an answer id; trained on 'train', with
+    predictions for every 'val' example.
+
+    After each pass the model is saved with both vocabularies in ``pass-<n>``.
+    ``resume_from`` names such a folder of the same tables, from which training
+    goes on.  The batch mean accuracy on val is written."""
+    out = output_dir(spark, "question_sequence_model", out_dir)
+    built = build_dataset(spark, tables_dir)
+    feats = attach_features(spark, tables_dir, strict=False, out_dir=out)
+    data = write_parquet(built["examples"].select("split", "pos", "question_ids", "answer_id").join(
+        feats.select("split", "pos", "embedding"), ["split", "pos"]), sub(out, "examples"), partition_by="split")
+
+    def save(model: S.SequenceModel, number: int) -> None:
+        folder = sub(out, f"pass-{number + 1}")
+        built["answers"].write.mode("overwrite").parquet(sub(folder, "answer_vocabulary"))
+        built["tokens"].write.mode("overwrite").parquet(sub(folder, "question_vocabulary"))
+        S.save_model(spark, model, number + 1, sub(folder, "weights"))
+
+    model, done = (S.load_model(spark, sub(resume_from, "weights")) if resume_from else
+                   (S.SequenceModel.new(built["tokens"].count(), WIDTH, TOP_N), 0))
+    model = S.train(data.filter("split = 'train'"), model, "pos", range(done, passes), after_pass=save)
+    return _report_predictions(S.classify(data.filter("split = 'val'"), model, ["pos", "answer_id"]), out)
+
+
 # ------------------------------------------------------ the same results in SQL
 
 QA_PAIRS_SQL = """
