@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tessera.operators import images as I
+from tessera.operators import softmax
 from tessera.plans import images as P
 from tessera.plans.photos import import_image_folder
 
@@ -86,6 +87,26 @@ def test_transfer_classifier_on_held_out_images(spark, sf01):
     assert right / sum(r["n_rows"] for r in held_out) > 0.4
 
 
+@pytest.mark.parametrize("where", ["sf001", "odd_dir"])
+def test_training_log_of_the_softmax_head(spark, request, where):
+    tables = request.getfixturevalue(where)
+    log = [tuple(r) for r in P.transfer_training_log(spark, tables).orderBy("step").collect()]
+    assert [r[0] for r in log] == [*range(0, 200, 10), 199]
+    n_labels = P._labelled_embeddings(spark, tables, "test").filter("split = 'training'").select("label_name").distinct().count()
+    assert abs(log[0][1] - np.log(n_labels)) < 0.1 and log[-1][1] < log[0][1]
+    assert [tuple(r) for r in P.transfer_training_log(spark, tables).orderBy("step").collect()] == log
+
+
+def test_softmax_head_learns_rare_classes_and_counts_held_out_rows(spark):
+    draw = np.random.default_rng(4)
+    rows = [(i, "rare" if i % 50 == 0 else "usual", (draw.normal(0, 0.3, 4) + (2 if i % 50 == 0 else -2)).tolist()) for i in range(1000)]
+    frame = spark.createDataFrame(rows, "path long, label string, embedding array<double>")
+    logged = softmax.fit_on_balanced_batches(frame.filter("path < 700"), ["rare", "usual"], "label", "embedding", "path", rate=0.1)
+    held_out = frame.filter("path >= 700").union(spark.createDataFrame([(2000, "new", [2.0] * 4)], frame.schema))
+    assert softmax.held_out_accuracy(held_out, logged, ["rare", "usual"], "label", "embedding")[-1] == pytest.approx(300 / 301)
+    assert softmax.held_out_accuracy(frame.limit(0), logged, ["rare", "usual"], "label", "embedding") == [None] * 21
+
+
 def test_network_averages_blocks_by_hand(spark):
     white, black = np.full((32, 32), 255, np.uint8), np.zeros((32, 32), np.uint8)
     half = np.concatenate([white[:16], black[:16]])
