@@ -9,10 +9,10 @@
   question answering pipeline, logged with their own answer.
 
 All read Parquet files dropped into a folder, in arrival order.  Copies are
-dropped on the entry key.  For the request streams, by default the key state is kept for good, so a
+dropped on the entry key.  By default the key state is kept for good, so a
 copy that comes back months later still counts once and late rows are never
 dropped; the state then grows with the number of distinct entries, which is
-what the RocksDB state store provider is for on a cluster.  A ``retention``
+what the RocksDB state store provider is for on a cluster.  For the request streams a ``retention``
 delay bounds the state instead (``dropDuplicatesWithinWatermark``), for
 callers who accept that copies arriving later than that may count again.
 Sinks and state live under the checkpoint folder, so a stopped job resumes
@@ -63,47 +63,49 @@ def request_log_stream(spark: SparkSession, source_dir: str, sink_dir: str, chec
     return _trigger(writer, available_now).start()
 
 
-def _count_batch(spark: SparkSession, counts_dir: str, quarantine_dir: str, entries_dir: str):
-    """One micro-batch of history rows: keep each entry's earliest copy,
-    drop entries already taken by an earlier batch, and write this batch's
-    new entries, quarantined rows and per-day count deltas, each into a
-    folder named by the batch id (a replayed batch rewrites only its own)."""
-    from tessera.sources.stores import path_exists
+def _write_new_entries(counts_dir: str, quarantine_dir: str):
+    """Write what a micro-batch adds: quarantined entries and questions per
+    day, each into a folder named by the batch id, which a replay overwrites."""
 
     def run(batch: DataFrame, batch_id: int) -> None:
-        fresh = H.earliest_copies(batch)
-        if path_exists(spark, entries_dir):
-            seen = (spark.read.parquet(entries_dir)
-                    .filter(F.col("batch_id") < batch_id).select(*H.ENTRY_KEY))
-            fresh = fresh.join(seen, H.ENTRY_KEY, "left_anti")
-        fresh = fresh.withColumn("asked_on", H.parse_day("day")).persist()
+        # An entry that an earlier batch has seen began before this batch.
+        fresh = batch.filter("began = latest").select(*H.ENTRY_KEY, "first.*").persist()
         part = f"batch_id={batch_id}"
-        fresh.select(*H.ENTRY_KEY, "asked_on").write.mode("overwrite").parquet(
-            os.path.join(entries_dir, part))
-        fresh.filter(F.col("asked_on").isNull()).drop("asked_on").write.mode("overwrite").parquet(
-            os.path.join(quarantine_dir, part))
-        (fresh.filter(F.col("asked_on").isNotNull()).groupBy("asked_on")
-         .agg(F.count("question").alias("n_questions"))
-         .write.mode("overwrite").parquet(os.path.join(counts_dir, part)))
+        fresh.filter("reason IS NOT NULL").select(
+            *H.ENTRY_KEY, "row.question", "row.answer", "row.image_name", "row.day", "synced_at", "reason").write.mode(
+            "overwrite").parquet(os.path.join(quarantine_dir, part))
+        fresh.filter("reason IS NULL").groupBy("asked_on").agg(
+            F.count_if("has_question").alias("n_questions")).write.mode("overwrite").parquet(os.path.join(counts_dir, part))
         fresh.unpersist()
     return run
 
 
 def daily_counts_stream(spark: SparkSession, source_dir: str, counts_dir: str, quarantine_dir: str,
-                        checkpoint_dir: str, available_now: bool = True,
-                        schema=None) -> list[StreamingQuery]:
+                        checkpoint_dir: str, available_now: bool = True, schema=None,
+                        delay: str | None = "30 days") -> StreamingQuery:
     """Per-day question counts of the synced history, kept current.
 
     The stream is read in sync order; each entry (device_id, row_id) counts
-    once, with its earliest copy, however late another copy arrives.  The
-    entries taken so far live as a table under the checkpoint folder, so
-    the job keeps no unbounded in-memory state and a restart resumes from
-    the last committed batch.  ``current_daily_counts`` sums the deltas."""
-    history = _source(spark, source_dir, schema)
-    writer = (history.writeStream.foreachBatch(
-        _count_batch(spark, counts_dir, quarantine_dir, os.path.join(checkpoint_dir, "entries")))
-        .option("checkpointLocation", os.path.join(checkpoint_dir, "counts")))
-    return [_trigger(writer, available_now).start()]
+    once, with its earliest copy, however late another copy arrives.  What has
+    been seen of each entry is keyed state: a few small values in the state
+    store, of which a batch touches only its own entries.  So no batch reads
+    past rows again, and a restart resumes from the last committed batch.
+
+    An entry may arrive up to ``delay`` after its day; after that the day's
+    count no longer changes, and later entries are quarantined, as are those
+    with an unreadable day.  ``current_daily_counts`` sums what batches added."""
+    asked_on = H.parse_day("day")
+    late = F.lit(False) if delay is None else F.col("synced_at") > asked_on + F.expr(f"INTERVAL 1 day + INTERVAL {delay}")
+    reason = F.when(asked_on.isNull(), "unreadable day").when(late, "late")
+    seen = F.struct("synced_at", asked_on.alias("asked_on"), F.col("question").isNotNull().alias("has_question"), reason.alias("reason"),
+                    F.when(reason.isNotNull(), F.struct("question", "answer", "image_name", "day")).alias("row"))
+    # The current time is that of the micro-batch, the same for all its rows and on a replay.
+    entries = _source(spark, source_dir, schema).select(*H.ENTRY_KEY, seen.alias("seen"), F.current_timestamp().alias("now"))
+    state = entries.groupBy(*H.ENTRY_KEY).agg(
+        F.min("seen").alias("first"), F.min("now").alias("began"), F.max("now").alias("latest"))
+    writer = (state.writeStream.outputMode("update").foreachBatch(_write_new_entries(counts_dir, quarantine_dir))
+              .option("checkpointLocation", os.path.join(checkpoint_dir, "counts")))
+    return _trigger(writer, available_now).start()
 
 
 def current_daily_counts(spark: SparkSession, counts_dir: str) -> DataFrame:
