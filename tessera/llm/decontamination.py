@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tessera.llm.spans import blocks, byte_class, runs, span_hashes, utf8, window_hashes, without
+from tessera.llm.spans import blocks, byte_class, runs, set_aside, span_hashes, utf8, window_hashes, without
 from tessera.plans.common import output_dir, write_parquet
 from tessera.tables import read_table
 
@@ -127,7 +127,7 @@ def find_benchmark_text(docs: DataFrame, benchmark: DataFrame, n: int = 10, text
     listed; repeated rows are judged alike.  Input columns of these names are
     replaced."""
     spark = docs.sparkSession
-    items = benchmark.select(F.col(item_id).cast("string").alias("id"), F.col(item_text).alias("text"))
+    items = benchmark.select(F.col(item_id).cast("string").alias("id"), F.col(item_text).alias("text")).distinct()
     size = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     n_blocks = max(1, -(-size // block_bytes))
     plain = without(docs, *_RESULT.names)
@@ -163,7 +163,9 @@ def find_benchmark_text(docs: DataFrame, benchmark: DataFrame, n: int = 10, text
 
 def decontaminate(docs: DataFrame, benchmark: DataFrame, n: int = 10) -> DataFrame:
     """The documents that share no window with the benchmark, columns as given."""
-    return find_benchmark_text(docs, benchmark, n).filter(F.size("hits") == 0).select(*docs.columns)
+    named, back = set_aside(docs, *_RESULT.names)
+    clean = find_benchmark_text(named, benchmark, n).filter(F.size("hits") == 0)
+    return clean.select(*named.columns).withColumnsRenamed(back)
 
 
 def benchmark_overlap(spark: SparkSession, tables_dir: str) -> DataFrame:

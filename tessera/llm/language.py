@@ -124,7 +124,9 @@ def _has_letter(text: bytes) -> bool:
 def fit_languages(docs: DataFrame, text: str = "text", lang: str = "lang",
                   sample_rows: int = SAMPLE_ROWS) -> CodeClassifier:
     """Fit on the labelled rows of ``docs``; rows without text or label are left out."""
-    labelled = docs.select(F.col(text).alias("text"), F.col(lang).alias("lang")).filter(
+    # Drawn by the whole row, so that copies of one text are not all taken together.
+    draw = F.pmod(F.xxhash64(*docs.columns, F.lit(1)), F.lit(1 << 30)) / F.lit(1 << 30)
+    labelled = docs.select(F.col(text).alias("text"), F.col(lang).alias("lang"), draw.alias("draw")).filter(
         F.col("text").isNotNull() & F.col("lang").isNotNull())
     counts = {r["lang"]: r["count"] for r in labelled.groupBy("lang").count().collect()}
     languages = sorted(counts)
@@ -132,7 +134,6 @@ def fit_languages(docs: DataFrame, text: str = "text", lang: str = "lang",
         return CodeClassifier([], np.zeros((0, FEATURES)), np.zeros(0, int))
     each = sample_rows / len(languages)
     share = F.create_map(*[F.lit(v) for k in languages for v in (k, min(1.0, each / counts[k]))])
-    draw = F.pmod(F.xxhash64("text", F.lit(1)), F.lit(1 << 30)) / F.lit(1 << 30)
 
     def profile(batches):
         for batch in batches:
@@ -140,7 +141,7 @@ def fit_languages(docs: DataFrame, text: str = "text", lang: str = "lang",
             yield pa.RecordBatch.from_pydict({
                 "lang": batch.column("lang"), "profile": pa.array([r.tobytes() for r in rows], pa.binary())})
 
-    sample = labelled.filter(draw < share[F.col("lang")]).mapInArrow(profile, "lang string, profile binary")
+    sample = labelled.filter(F.col("draw") < share[F.col("lang")]).select("text", "lang").mapInArrow(profile, "lang string, profile binary")
     rows = sample.orderBy("lang", "profile").toArrow()
     x = np.frombuffer(b"".join(rows["profile"].to_pylist()), np.float16).reshape(-1, FEATURES)
     y = np.array([languages.index(v) for v in rows["lang"].to_pylist()], dtype=int)

@@ -1,8 +1,8 @@
 """Document log-likelihood under a gated recurrent language model.
 
-The output softmax is factored by class: the network predicts the next token's
-class from everything before it, and within a class words follow their counts
-over all training texts.  The commonest words have a class of their own, other
+The output softmax is factored: from everything before it, the network predicts
+the next token's group of classes and then its class in the group; within a class
+words follow their counts over all training texts.  The commonest words have a class of their own, other
 words share one with words of the same ending.  The end of a text is a token.
 
 * Word counts are exact and gathered from every training text.  Counts of the
@@ -37,7 +37,6 @@ HIDDEN = 24
 WINDOW = 24
 SAMPLE_TEXTS = 3000
 _WORD = ~byte_class((0x09, 0x0D), (0x20, 0x20))
-_ROWS = 4096
 
 
 def tokens(texts: list[bytes]):
@@ -91,13 +90,18 @@ def _sigmoid(x):
 
 
 class GatedModel:
-    """Gated recurrent unit over classes with a softmax over classes."""
+    """Gated recurrent unit over classes with a softmax over groups of classes
+    and one over the classes of each group."""
 
     def __init__(self, share: np.ndarray, seed: int = 3):
         rng, n, h = np.random.default_rng(seed), len(share), HIDDEN
         draw = lambda *shape: (rng.standard_normal(shape) * 0.1).astype(np.float32)
-        self.params = {"x": draw(n, 3 * h), "u": draw(h, 3 * h), "out": draw(h, n),
-                       "bias": np.log(share).astype(np.float32)}
+        #: Classes of a group, which follow each other.
+        self.width = math.isqrt(n - 1) + 1
+        of_group = np.add.reduceat(share, np.arange(0, n, self.width))
+        self.params = {"x": draw(n, 3 * h), "u": draw(h, 3 * h),
+                       "group": draw(h, len(of_group)), "group_bias": np.log(of_group).astype(np.float32),
+                       "class": draw(h, n), "class_bias": np.log(share).astype(np.float32)}
         self.moments = {k: (np.zeros_like(v), np.zeros_like(v)) for k, v in self.params.items()}
         self.updates = 0
 
@@ -124,27 +128,46 @@ class GatedModel:
             states.append(state)
         return np.stack(states), tape
 
+    def choices(self, states: np.ndarray, target: np.ndarray):
+        """The choices that lead to the targets, first of all groups, then of
+        each group's classes: (rows, weights' name, their columns, log-chances,
+        the column chosen by each row)."""
+        group = target // self.width
+        order = np.argsort(group, kind="stable")
+        parts = [(slice(None), "group", slice(None), group)]
+        for rows in np.split(order, np.flatnonzero(np.diff(group[order])) + 1):
+            first = int(group[rows[0]]) * self.width if len(rows) else 0
+            parts.append((rows, "class", slice(first, first + self.width), target[rows] - first))
+        for rows, name, columns, chosen in parts:
+            scores = states[rows] @ self.params[name][:, columns] + self.params[f"{name}_bias"][columns]
+            scores -= scores.max(axis=1, keepdims=True)
+            scores -= np.log(np.exp(scores).sum(axis=1, keepdims=True))
+            yield rows, name, columns, scores, chosen
+
     def log_chance(self, states: np.ndarray, target: np.ndarray) -> np.ndarray:
-        """Natural log-probability of each target class, rows in chunks."""
-        out = np.empty(len(target), dtype=np.float32)
-        for i in range(0, len(target), _ROWS):
-            logits = states[i:i + _ROWS] @ self.params["out"] + self.params["bias"]
-            top = logits.max(axis=1, keepdims=True)
-            picked = logits[np.arange(len(logits)), target[i:i + _ROWS]]
-            out[i:i + _ROWS] = picked - top[:, 0] - np.log(np.exp(logits - top).sum(axis=1))
+        """Natural log-probability of each target class."""
+        out = np.zeros(len(target), dtype=np.float32)
+        for rows, _, _, scores, chosen in self.choices(states, target):
+            out[rows] += scores[np.arange(len(scores)), chosen]
         return out
 
     def slopes(self, before, target, live, states, tape) -> dict[str, np.ndarray]:
         """Gradient of the window's mean loss."""
         h, (steps, n) = HIDDEN, before.shape
-        flat = states.reshape(-1, h)
-        logits = flat @ self.params["out"] + self.params["bias"]
-        error = np.exp(logits - logits.max(axis=1, keepdims=True))
-        error /= error.sum(axis=1, keepdims=True)
-        error[np.arange(len(error)), target.ravel()] -= 1
-        error *= (live.ravel() / max(1, live.sum()))[:, None].astype(np.float32)
-        out = {"out": flat.T @ error, "bias": error.sum(axis=0), "u": np.zeros_like(self.params["u"])}
-        back = (error @ self.params["out"].T).reshape(steps, n, h)
+        alive = np.flatnonzero(live)
+        flat = states.reshape(-1, h)[alive]
+        out = {name: np.zeros_like(self.params[name]) for name in self.params if name != "x"}
+        pull = np.zeros_like(flat)
+        for rows, name, columns, scores, chosen in self.choices(flat, target.ravel()[alive]):
+            error = np.exp(scores)
+            error[np.arange(len(error)), chosen] -= 1
+            error /= len(alive)
+            out[name][:, columns] += flat[rows].T @ error
+            out[f"{name}_bias"][columns] += error.sum(axis=0)
+            pull[rows] += error @ self.params[name][:, columns].T
+        back = np.zeros((steps * n, h), dtype=np.float32)
+        back[alive] = pull
+        back = back.reshape(steps, n, h)
         given, later = np.empty((steps, n, 3 * h), np.float32), np.zeros((n, h), np.float32)
         for t in range(steps - 1, -1, -1):
             state, reset, keep, new, past = tape[t]
@@ -240,7 +263,10 @@ def score_texts(docs: DataFrame, training: DataFrame, key: str = "doc_id", text:
     the end.  An empty training table leaves smoothing and an untrained network."""
     spark = docs.sparkSession
     folder = output_dir(spark, "language-model")
-    training = training.select(F.coalesce(F.col(text), F.lit("")).alias("text"))
+    # Drawn by the whole row, so that copies of one text are not all taken together.
+    draw = F.pmod(F.xxhash64(*training.columns, F.lit(5)), F.lit(1 << 30)) / F.lit(1 << 30)
+    drawn = training.select(F.coalesce(F.col(text), F.lit("")).alias("text"), draw.alias("draw"))
+    training = drawn.select("text")
 
     def count(batches):
         for batch in slices(batches, 4096):
@@ -275,8 +301,7 @@ def score_texts(docs: DataFrame, training: DataFrame, key: str = "doc_id", text:
             rows = _class_sequences(utf8(batch.column("text")), shared.value)
             yield pa.RecordBatch.from_pydict({"classes": pa.array([c.tobytes() for c, _, _ in rows], pa.binary())})
 
-    draw = F.pmod(F.xxhash64("text", F.lit(5)), F.lit(1 << 30)) / F.lit(1 << 30)
-    sample = (training.filter(draw < sample_texts / max(1, n_texts)).mapInArrow(sequences, "classes binary")
+    sample = (drawn.filter(F.col("draw") < sample_texts / max(1, n_texts)).select("text").mapInArrow(sequences, "classes binary")
               .orderBy("classes").toArrow())
     model = GatedModel(vocabulary.class_mass / vocabulary.class_mass.sum()).fit(
         [np.frombuffer(c, np.int16) for c in sample["classes"].to_pylist()])

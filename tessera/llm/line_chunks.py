@@ -10,7 +10,8 @@
    marked lines around them are too short to be cut.  A chunk that the table
    lets through by mistake finds no partner and changes nothing.
 4. All occurrences but the first are cut from the texts, if together with
-   adjoining ones they have at least ``min_words`` words.
+   adjoining ones they have at least ``min_words`` words.  Scripts that put no
+   spaces between words count two letters as a word.
 """
 
 from __future__ import annotations
@@ -27,7 +28,9 @@ MIN_WORDS = 25
 TABLE_BITS = 26
 #: Leading hash bits by which chunks are counted; the bytes decide later on.
 _COUNT_BITS = 40
-_SPACE = byte_class((0x09, 0x0D), (0x20, 0x20))
+#: Half words that a byte stands for: two for white space, one for the first byte of a letter of three
+#: or more bytes, as in Chinese, Japanese and Thai.
+_HALVES = 2 * byte_class((0x09, 0x0D), (0x20, 0x20)).astype(np.int64) + byte_class((0xE0, 0xF7))
 
 
 def _line_ends(data: np.ndarray) -> np.ndarray:
@@ -64,8 +67,8 @@ class Lines:
         hashes = span_hashes(data, self.starts, self.ends - 1)
         self.low = np.flatnonzero(self.doc[1:] == self.doc[:-1])  # first line of each chunk
         self.chunks = window_hashes(hashes, 2)[self.low]
-        #: White space before each line; a line has at most as many words as white space.
-        self.spaces = np.concatenate([[0], np.cumsum(_SPACE[data])])[np.concatenate([[0], self.ends])]
+        #: Half words before each line; a line has at most as many words as white space.
+        self.halves = np.concatenate([[0], np.cumsum(_HALVES[data])])[np.concatenate([[0], self.ends])]
 
     def candidates(self, table: np.ndarray, min_words: int):
         """(document, compared bytes, first line) of marked chunks.  Those whose
@@ -78,7 +81,7 @@ class Lines:
         apart = (low[1:] > low[:-1] + 2) | (doc[1:] != doc[:-1])
         starts = np.flatnonzero(np.concatenate([[True], apart])[:len(low)])
         stops = np.append(starts[1:], len(low))[:len(starts)]
-        enough = self.spaces[low[stops - 1] + 2] - self.spaces[low[starts]] >= min_words
+        enough = self.halves[low[stops - 1] + 2] - self.halves[low[starts]] >= 2 * min_words
         kept = np.repeat(enough, stops - starts)
         low, doc = low[kept], doc[kept]
         begins, ends = self.starts[low].tolist(), (self.ends[low + 1] - 1).tolist()
@@ -120,7 +123,9 @@ def _without_lines(text: bytes, chunks: list[int], min_words: int) -> bytes:
     kept, at = [], 0
     for a, b in zip(edges[::2].tolist(), edges[1::2].tolist()):
         begin, end = int(lines.starts[a]), min(int(lines.ends[b - 1]), len(text))
-        if len(text[begin:end].split()) >= min_words:
+        passage = text[begin:end]
+        wide = int((np.frombuffer(passage, np.uint8) >= 0xE0).sum())
+        if 2 * len(passage.split()) + wide >= 2 * min_words:
             kept.append(text[at:begin])
             at = end
     return b"".join([*kept, text[at:]])

@@ -98,22 +98,32 @@ def nearest_vectors(vectors: DataFrame, queries: DataFrame, k: int = 20, key: st
     """``query_id``, ``rank`` (from 1), ``key`` and ``score`` of each query's
     ``k`` best found, by largest inner product, ties to the smaller key.
 
-    A vector never finds its own key.  Vectors that are null, zero, not finite
-    or of another length than most take no part.  Repeated keys count once."""
+    A vector never finds its own key.  Vectors are compared with those of their
+    own length.  Null, zero and not finite ones take no part.  Repeated keys count once."""
     spark = vectors.sparkSession
     take = lambda df: df.filter(usable(vector)).select(
         F.col(key).alias("id"), F.col(vector).cast("array<double>").alias("v"))
     rows, asked = take(vectors), take(queries)
     sizes = rows.groupBy(F.size("v").alias("size")).agg(
         F.count(F.lit(1)).alias("n"), F.max(F.sqrt(F.aggregate("v", F.lit(0.0), lambda s, x: s + x * x))).alias("longest"))
-    top = sizes.orderBy(F.desc("n"), "size").first()
-    schema = "query_id long, near array<struct<loss:double,id:long>>"
-    if top is None:
+    found = None
+    for top in sizes.join(asked.select(F.size("v").alias("size")).distinct(), "size").orderBy("size").collect():
+        same = F.size("v") == top["size"]
+        part = _search(rows.filter(same), asked.filter(same), top["size"], top["n"], top["longest"], k)
+        found = part if found is None else found.union(part)
+    if found is None:
         return spark.createDataFrame([], f"query_id long, rank int, {key} long, score double")
-    rows, asked = rows.filter(F.size("v") == top["size"]), asked.filter(F.size("v") == top["size"])
-    rows = rows.repartition(max(spark.sparkContext.defaultParallelism, -(-top["n"] // TASK_ROWS)))
-    longest = top["longest"]
-    size = top["size"] + 1
+    best = F.slice(F.array_distinct(F.sort_array(F.flatten(F.collect_list("near")))), 1, k)
+    return (found.groupBy("query_id").agg(best.alias("near")).select("query_id", F.posexplode("near").alias("at", "hit"))
+            .select("query_id", (F.col("at") + 1).alias("rank"), F.col("hit.id").alias(key), (-F.col("hit.loss")).alias("score")))
+
+
+def _search(rows: DataFrame, asked: DataFrame, size: int, n_rows: int, longest: float, k: int) -> DataFrame:
+    """``query_id`` and ``near``, the best ``k`` of each task, over vectors of one length."""
+    spark = rows.sparkSession
+    schema = "query_id long, near array<struct<loss:double,id:long>>"
+    rows = rows.repartition(max(spark.sparkContext.defaultParallelism, -(-n_rows // TASK_ROWS)))
+    size += 1
     draw = np.random.default_rng(5)
     basis = np.hstack([np.linalg.qr(draw.standard_normal((size, size)))[0] for _ in range(-(-DIRECTIONS // size))])
     chunks = max(1, -(-asked.count() // QUERY_CHUNK))
@@ -145,9 +155,7 @@ def nearest_vectors(vectors: DataFrame, queries: DataFrame, k: int = 20, key: st
 
         result = rows.mapInArrow(search, schema)
         found = result if found is None else found.union(result)
-    best = F.slice(F.array_distinct(F.sort_array(F.flatten(F.collect_list("near")))), 1, k)
-    return (found.groupBy("query_id").agg(best.alias("near")).select("query_id", F.posexplode("near").alias("at", "hit"))
-            .select("query_id", (F.col("at") + 1).alias("rank"), F.col("hit.id").alias(key), (-F.col("hit.loss")).alias("score")))
+    return found
 
 
 def _matrix(column: pa.Array) -> np.ndarray:

@@ -132,8 +132,10 @@ def pack(docs: DataFrame, length: str, source: str, cluster: str, capacity: int
 
 
 def content_cluster(text: str = "text") -> Column:
-    """The same number for texts that differ in letter case or spacing only."""
-    return F.xxhash64(F.regexp_replace(F.lower(F.trim(F.col(text))), r"[ \t-\r]+", " "))
+    """The same number for texts that differ in letter case or spacing only;
+    null for texts without a character to compare."""
+    plain = F.trim(F.regexp_replace(F.lower(F.col(text)), r"[ \t-\r]+", " "))
+    return F.when(plain != "", F.xxhash64(plain))
 
 
 def pack_texts(docs: DataFrame, capacity: int = CAPACITY) -> DataFrame:

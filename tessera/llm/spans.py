@@ -98,6 +98,14 @@ def window_hashes(h: np.ndarray, n: int) -> np.ndarray:
     return mix(out)
 
 
+def set_aside(df, *names: str):
+    """The table with columns of these names (any letter case) renamed, and a
+    dictionary that renames them back."""
+    taken = {n.lower() for n in names}
+    back = {f"_input_{i}": c for i, c in enumerate(df.columns) if c.lower() in taken}
+    return df.withColumnsRenamed({c: held for held, c in back.items()}), back
+
+
 def without(df, *names: str):
     """Drop input columns that a result column replaces (any letter case)."""
     taken = {n.lower() for n in names}

@@ -240,6 +240,40 @@ def test_nearest_vectors_against_brute_force(spark):
     assert nearest_vectors.nearest_vectors(table.limit(0), table, 5).count() == 0
 
 
+def test_every_vector_length_is_searched(spark):
+    draw = np.random.default_rng(3)
+    rows = [(i, draw.standard_normal(8 if i % 3 else 5).tolist()) for i in range(90)]
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    got = nearest_vectors.nearest_vectors(table, table.filter("vec_id < 6"), 3).toPandas()
+    for i in range(6):
+        same = sorted((-np.dot(v, rows[i][1]), j) for j, v in rows if len(v) == len(rows[i][1]) and j != i)
+        assert got[got.query_id == i].sort_values("rank").vec_id.tolist() == [j for _, j in same[:3]]
+
+
+def test_stages_give_clashing_columns_back_as_they_were(spark, odd):
+    clash = odd.withColumns({"n_words": F.lit("a"), "Items": F.lit(2.5), "LANG_pred": F.lit(7), "lang_score": F.col("doc_id")})
+    benchmark = spark.createDataFrame([(1, "no such text")] * 3, "item_id long, text string")
+    for out in (decontamination.decontaminate(clash, benchmark), corpus_pipeline.keep_known_languages(spark, clash, "")):
+        assert out.schema == clash.schema and out.count() > 5
+        assert {(r["n_words"], r["Items"], r["LANG_pred"]) for r in out.collect()} == {("a", 2.5, 7)}
+
+
+def test_texts_without_content_share_sequences(spark):
+    docs = spark.createDataFrame([(i, [None, "", " \n"][i % 3], None) for i in range(300)], "doc_id long, text string, source string")
+    assert packing.pack_texts(docs).select("bin_id").distinct().count() <= 2
+
+
+def test_passages_in_scripts_without_spaces_stay_once(spark):
+    draw = random.Random(5)
+    signs = lambda n: "".join(chr(draw.randrange(0x4E00, 0x9000)) for _ in range(n))
+    passage = "\n".join(signs(40) for _ in range(20))
+    texts = [f"{signs(60)}\n{signs(50)}\n{passage}\n{signs(70)}\n{signs(30)}" for _ in range(4)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    new = {r["doc_id"]: r["text"] for r in line_chunks.remove_repeated_chunks(docs).collect()}
+    assert new[0] == texts[0]
+    assert all(new[i] == texts[i].replace(passage + "\n", "") for i in (1, 2, 3))
+
+
 def test_language_model_slopes_and_held_out_gain(spark, odd):
     share = np.full(7, 1 / 7)
     model = language_model.GatedModel(share)
