@@ -15,6 +15,7 @@ from tessera.llm.language import UNDETERMINED, fit_languages, identify_language
 from tessera.llm.line_chunks import remove_repeated_chunks
 from tessera.llm.packing import pack_texts
 from tessera.llm.simhash import drop_near_duplicates
+from tessera.llm.spans import set_aside
 from tessera.plans.common import output_dir, write_parquet
 from tessera.tables import read_table
 
@@ -25,8 +26,9 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     model = fit_languages(docs.filter(F.col("lang") != UNDETERMINED))
     if not model.languages:
         return docs.filter(F.col("text").rlike(r"\p{L}"))
-    found = identify_language(docs, model)
-    return found.filter(F.col("lang_pred") != UNDETERMINED).select(*docs.columns)
+    named, back = set_aside(docs, "lang_pred", "lang_score", "lang_unclear")
+    known = identify_language(named, model).filter(F.col("lang_pred") != UNDETERMINED)
+    return known.select(*named.columns).withColumnsRenamed(back)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
