@@ -69,6 +69,26 @@ def classification_metrics(prepared: DataFrame, by: str = "run_id") -> DataFrame
             .withColumn("f_measure", F.col("accuracy")))
 
 
+def compare_runs(prepared: DataFrame, run: str = "run_id", image: str = "image_path") -> DataFrame:
+    """Per pair of runs, how many of their common images both, one or none of
+    them got right; an image counts once per run, by its latest score.
+
+    Images are first counted by which runs got them right, of which there are
+    few patterns, so pairs of runs are made per pattern and not per image."""
+    right = F.col("prediction") == F.col("true_id")
+    latest = scored_with_truth(prepared).groupBy(image, run).agg(
+        F.max(F.struct("scored_at", "score_id", right.alias("right")))["right"].alias("right"))
+    patterns = (latest.groupBy(image).agg(F.sort_array(F.collect_list(F.struct(F.col(run).alias("run"), "right"))).alias("runs"))
+                .groupBy("runs").agg(F.count(F.lit(1)).alias("n")))
+    pairs = (patterns.select("n", "runs", F.explode("runs").alias("a")).select("n", "a", F.explode("runs").alias("b"))
+             .filter("a.run < b.run"))
+    total = lambda a, b: F.sum(F.when((F.col("a.right") == a) & (F.col("b.right") == b), F.col("n")).otherwise(0))
+    return (pairs.groupBy(F.col("a.run").alias("run_a"), F.col("b.run").alias("run_b"))
+            .agg(F.sum("n").alias("n_images"), total(True, True).alias("both_right"), total(True, False).alias("only_a_right"),
+                 total(False, True).alias("only_b_right"), total(False, False).alias("both_wrong"))
+            .withColumn("gain", (F.col("only_b_right") - F.col("only_a_right")) / F.col("n_images")))
+
+
 def confusion_matrix(prepared: DataFrame, labels: list[str]) -> DataFrame:
     """Counts by (actual, predicted) over all K x K class pairs, zeros included."""
     spark = prepared.sparkSession

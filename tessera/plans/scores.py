@@ -49,6 +49,12 @@ def classification_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
     return S.classification_metrics(prepared, "run_id")
 
 
+def scoring_run_comparison(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How two scoring runs differ on the images that both scored."""
+    prepared, _ = load_scores(spark, tables_dir)
+    return S.compare_runs(prepared)
+
+
 def confusion_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
     prepared, labels = load_scores(spark, tables_dir)
     return S.confusion_matrix(prepared, labels)
@@ -160,6 +166,19 @@ SELECT run_id, count(*) AS n_rows, avg(correct) AS accuracy,
 FROM used GROUP BY run_id
 """
 
+SCORING_RUN_COMPARISON_SQL = SCORED_SQL + """
+, latest AS (
+    SELECT run_id, image_path, prediction = true_id AS ok FROM used
+    QUALIFY row_number() OVER (PARTITION BY run_id, image_path ORDER BY scored_at DESC, score_id DESC) = 1
+)
+SELECT a.run_id AS run_a, b.run_id AS run_b, count(*) AS n_images,
+       count(*) FILTER (WHERE a.ok AND b.ok) AS both_right, count(*) FILTER (WHERE a.ok AND NOT b.ok) AS only_a_right,
+       count(*) FILTER (WHERE NOT a.ok AND b.ok) AS only_b_right, count(*) FILTER (WHERE NOT a.ok AND NOT b.ok) AS both_wrong,
+       (count(*) FILTER (WHERE NOT a.ok AND b.ok) - count(*) FILTER (WHERE a.ok AND NOT b.ok)) / count(*) AS gain
+FROM latest a JOIN latest b ON b.image_path = a.image_path AND a.run_id < b.run_id
+GROUP BY a.run_id, b.run_id
+"""
+
 CONFUSION_MATRIX_SQL = SCORED_SQL + """
 SELECT a.label_id AS actual_id, p.label_id AS predicted_id,
        a.label AS actual_label, p.label AS predicted_label,

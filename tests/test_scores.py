@@ -7,6 +7,7 @@ from tests.oracle import assert_same
 CASES = [
     (P.misclassified_rows, P.MISCLASSIFIED_ROWS_SQL),
     (P.classification_metrics, P.CLASSIFICATION_METRICS_SQL),
+    (P.scoring_run_comparison, P.SCORING_RUN_COMPARISON_SQL),
     (P.confusion_matrix, P.CONFUSION_MATRIX_SQL),
     (P.cross_entropy, P.CROSS_ENTROPY_SQL),
     (P.batch_mean_accuracy, P.BATCH_MEAN_ACCURACY_SQL),
