@@ -168,17 +168,21 @@ class GatedModel:
         back = np.zeros((steps * n, h), dtype=np.float32)
         back[alive] = pull
         back = back.reshape(steps, n, h)
-        given, later = np.empty((steps, n, 3 * h), np.float32), np.zeros((n, h), np.float32)
+        # Slopes of what each gate gets from its input and from the state before.
+        given, held = (np.empty((steps, n, 3 * h), np.float32) for _ in range(2))
+        later, turned = np.zeros((n, h), np.float32), np.ascontiguousarray(self.params["u"].T)
         for t in range(steps - 1, -1, -1):
             state, reset, keep, new, past = tape[t]
             grad = back[t] + later
             d_new = grad * (1 - keep) * (1 - new * new)
-            d_keep = grad * (state - new) * keep * (1 - keep)
-            d_reset = d_new * past * reset * (1 - reset)
-            given[t] = np.hstack([d_reset, d_keep, d_new])
-            d_past = np.hstack([d_reset, d_keep, d_new * reset])
-            out["u"] += state.T @ d_past
-            later = grad * keep + d_past @ self.params["u"].T
+            given[t, :, :h] = d_new * past * reset * (1 - reset)
+            given[t, :, h:2 * h] = grad * (state - new) * keep * (1 - keep)
+            given[t, :, 2 * h:] = d_new
+            held[t] = given[t]
+            held[t, :, 2 * h:] *= reset
+            later = grad * keep + held[t] @ turned
+        from_states = np.concatenate([tape[0][0][None], states[:-1]]).reshape(-1, h)
+        out["u"] = from_states.T @ held.reshape(-1, 3 * h)
         order = np.argsort(before, axis=None, kind="stable")
         inputs = before.ravel()[order]
         first = np.flatnonzero(np.diff(inputs, prepend=-1))
