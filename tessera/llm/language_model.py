@@ -36,6 +36,8 @@ CLASSES = 256
 HIDDEN = 24
 WINDOW = 24
 SAMPLE_TEXTS = 3000
+#: Texts scored together.  They are of similar length, as few long ones among short ones run nearly alone.
+SIDE_BY_SIDE = 1024
 _WORD = ~byte_class((0x09, 0x0D), (0x20, 0x20))
 
 
@@ -130,8 +132,8 @@ class GatedModel:
 
     def choices(self, states: np.ndarray, target: np.ndarray):
         """The choices that lead to the targets, first of all groups, then of
-        each group's classes: (rows, weights' name, their columns, log-chances,
-        the column chosen by each row)."""
+        each group's classes: (rows, weights' name, their columns, log-chances
+        by column and row, the column chosen by each row)."""
         group = target // self.width
         order = np.argsort(group, kind="stable")
         parts = [(slice(None), "group", slice(None), group)]
@@ -139,16 +141,17 @@ class GatedModel:
             first = int(group[rows[0]]) * self.width if len(rows) else 0
             parts.append((rows, "class", slice(first, first + self.width), target[rows] - first))
         for rows, name, columns, chosen in parts:
-            scores = states[rows] @ self.params[name][:, columns] + self.params[f"{name}_bias"][columns]
-            scores -= scores.max(axis=1, keepdims=True)
-            scores -= np.log(np.exp(scores).sum(axis=1, keepdims=True))
+            # Columns come first, as sums over a short last axis are slow.
+            scores = self.params[name][:, columns].T @ states[rows].T + self.params[f"{name}_bias"][columns][:, None]
+            scores -= scores.max(axis=0)
+            scores -= np.log(np.exp(scores).sum(axis=0))
             yield rows, name, columns, scores, chosen
 
     def log_chance(self, states: np.ndarray, target: np.ndarray) -> np.ndarray:
         """Natural log-probability of each target class."""
         out = np.zeros(len(target), dtype=np.float32)
         for rows, _, _, scores, chosen in self.choices(states, target):
-            out[rows] += scores[np.arange(len(scores)), chosen]
+            out[rows] += scores[chosen, np.arange(len(chosen))]
         return out
 
     def slopes(self, before, target, live, states, tape) -> dict[str, np.ndarray]:
@@ -160,11 +163,11 @@ class GatedModel:
         pull = np.zeros_like(flat)
         for rows, name, columns, scores, chosen in self.choices(flat, target.ravel()[alive]):
             error = np.exp(scores)
-            error[np.arange(len(error)), chosen] -= 1
+            error[chosen, np.arange(len(chosen))] -= 1
             error /= len(alive)
-            out[name][:, columns] += flat[rows].T @ error
-            out[f"{name}_bias"][columns] += error.sum(axis=0)
-            pull[rows] += error @ self.params[name][:, columns].T
+            out[name][:, columns] += (error @ flat[rows]).T
+            out[f"{name}_bias"][columns] += error.sum(axis=1)
+            pull[rows] += (self.params[name][:, columns] @ error).T
         back = np.zeros((steps * n, h), dtype=np.float32)
         back[alive] = pull
         back = back.reshape(steps, n, h)
@@ -213,14 +216,14 @@ class GatedModel:
     def score(self, texts: list[np.ndarray]) -> np.ndarray:
         """Natural log-probability of each text's classes, end included."""
         order = sorted(range(len(texts)), key=lambda i: -len(texts[i]))
-        total = np.zeros(len(texts))
-        for before, target, live, state in windows([texts[i] for i in order]):
-            states, _ = self.run(state(), before)
-            chance = self.log_chance(states.reshape(-1, HIDDEN), target.ravel()).reshape(live.shape)
-            total[:live.shape[1]] += np.where(live, chance, 0).sum(axis=0, dtype=np.float64)
-            state(states[-1])
-        out = np.empty(len(texts))
-        out[order] = total
+        out = np.zeros(len(texts))
+        for first in range(0, len(order), SIDE_BY_SIDE):
+            group = order[first:first + SIDE_BY_SIDE]
+            for before, target, live, state in windows([texts[i] for i in group]):
+                states, _ = self.run(state(), before)
+                chance = self.log_chance(states.reshape(-1, HIDDEN), target.ravel()).reshape(live.shape)
+                out[group[:live.shape[1]]] += np.where(live, chance, 0).sum(axis=0, dtype=np.float64)
+                state(states[-1])
         return out
 
 
@@ -313,9 +316,9 @@ def score_texts(docs: DataFrame, training: DataFrame, key: str = "doc_id", text:
 
     def train(batches):
         own, n_tokens = copy.deepcopy(start.value), 0
-        for batch in slices(batches, 2048):
+        for batch in batches:
             texts = [c for c, _, _ in _class_sequences(utf8(batch.column("text")), shared.value)]
-            own.fit(texts, passes=1, side_by_side=256, rate=0.003)
+            own.fit(texts, passes=1, side_by_side=256, rate=0.005)
             n_tokens += sum(len(t) for t in texts)
         if n_tokens:
             weights = own.weights().astype(float)
@@ -335,7 +338,7 @@ def score_texts(docs: DataFrame, training: DataFrame, key: str = "doc_id", text:
               "rare array<struct<word:long,n:long>>")
 
     def score(batches):
-        for batch in slices(batches, 2048):
+        for batch in batches:
             classes, out = [], {"n_tokens": [], "n_known": [], "logs": [], "rare": []}
             for c, hashes, n in _class_sequences(utf8(batch.column("text")), shared.value):
                 classes.append(c)
