@@ -1,17 +1,19 @@
 """Removal of repeated passages by content-defined chunks of lines.
 
 1. Texts are cut into lines: after a line break, and within long lines after
-   each word whose hashed last letters are the least among five neighbours, so
-   that lines are short and of similar length and a shared passage is cut alike
-   wherever it stands.  A chunk is a line with the one after it.
-2. Chunk hashes are counted over all documents.  Those that occur more than
+   each word whose hashed last letters are less than those of its neighbours,
+   so that lines are short and a shared passage is cut alike wherever it stands.
+2. A rolling hash over the hashes of two lines is taken at every line.  Where it
+   is least among its neighbours a chunk begins.  So chunks hold several lines,
+   and text added before a passage doesn't shift the chunks inside it.
+3. Chunk hashes are counted over all documents.  Those that occur more than
    once mark a bit table of fixed size, which is broadcast.
-3. Chunks that the table lets through are grouped by their bytes, unless the
-   marked lines around them are too short to be cut.  A chunk that the table
+4. Chunks that the table lets through are grouped by their bytes.  One that it
    lets through by mistake finds no partner and changes nothing.
-4. All occurrences but the first are cut from the texts, if together with
-   adjoining ones they have at least ``min_words`` words.  Scripts that put no
-   spaces between words count two letters as a word.
+5. Every occurrence but the first grows line by line, as far as the lines around
+   it equal those around the first.  What results is cut from the text, if
+   together with adjoining cuts it has at least ``min_words`` words.  Scripts
+   that put no spaces between words count two letters as a word.
 """
 
 from __future__ import annotations
@@ -28,13 +30,25 @@ MIN_WORDS = 25
 TABLE_BITS = 26
 #: Leading hash bits by which chunks are counted; the bytes decide later on.
 _COUNT_BITS = 40
+#: Most lines of a chunk, so that a long run of equal lines has chunks too.
+_LONGEST = 8
+#: Lines by which a repeated chunk can grow on each side.
+_REACH = 6
 #: Half words that a byte stands for: two for white space, one for the first byte of a letter of three
 #: or more bytes, as in Chinese, Japanese and Thai.
 _HALVES = 2 * byte_class((0x09, 0x0D), (0x20, 0x20)).astype(np.int64) + byte_class((0xE0, 0xF7))
 
 
+def _falls(rank: np.ndarray) -> np.ndarray:
+    """Where a value is less than the one before it and no more than the next."""
+    less = rank[1:] < rank[:-1]
+    least = np.concatenate([[False], less])
+    least[:-1] &= ~less
+    return least
+
+
 def _line_ends(data: np.ndarray) -> np.ndarray:
-    """Where lines end.  A choice depends on the two words before and after it,
+    """Where lines end.  A choice depends on the word before and after it,
     never on anything beyond a line break."""
     gaps = np.flatnonzero((data == 0x20) | (data == 0x0A))
     # The three letters before a gap and the gap itself, read as one number.
@@ -44,13 +58,19 @@ def _line_ends(data: np.ndarray) -> np.ndarray:
     rank = letters * np.uint32(0x9E3779B1) | np.uint32(1)
     broken = data[gaps] == 0x0A
     rank[broken] = 0
-    least = np.ones(len(gaps), dtype=bool)
-    least[:2] = False
-    for apart in (1, 2):
-        falls = rank[apart:] < rank[:-apart]
-        least[apart:] &= falls
-        least[:-apart] &= ~falls
-    return gaps[least | broken] + 1
+    return gaps[_falls(rank) | broken] + 1
+
+
+def _chunk_starts(hashes: np.ndarray, doc: np.ndarray) -> np.ndarray:
+    """The lines with which chunks begin, the first of every text among them."""
+    inside = doc[1:] == doc[:-1]
+    rank = np.full(len(hashes), np.iinfo(np.uint64).max)
+    rank[:-1][inside] = window_hashes(hashes, 2)[inside]
+    begins = _falls(rank)
+    begins[0] = True
+    begins[1:] |= ~inside
+    at = np.arange(len(hashes))
+    return np.flatnonzero((at - np.maximum.accumulate(np.where(begins, at, 0))) % _LONGEST == 0)
 
 
 class Lines:
@@ -58,40 +78,57 @@ class Lines:
 
     def __init__(self, texts: list[bytes]):
         self.blob = b"\n".join(texts) + b"\n"
-        data = np.frombuffer(self.blob, np.uint8)
+        self.data = np.frombuffer(self.blob, np.uint8)
         stops = np.cumsum([len(t) + 1 for t in texts])
-        self.ends = _line_ends(data)
+        self.ends = _line_ends(self.data)
         self.starts = np.concatenate([[0], self.ends[:-1]])
         self.doc = np.searchsorted(stops, self.starts, "right")
         self.first = np.searchsorted(self.doc, np.arange(len(texts) + 1))
-        hashes = span_hashes(data, self.starts, self.ends - 1)
-        self.low = np.flatnonzero(self.doc[1:] == self.doc[:-1])  # first line of each chunk
-        self.chunks = window_hashes(hashes, 2)[self.low]
-        #: Half words before each line; a line has at most as many words as white space.
-        self.halves = np.concatenate([[0], np.cumsum(_HALVES[data])])[np.concatenate([[0], self.ends])]
+
+    def cut_chunks(self) -> Lines:
+        """Find the chunks: their first lines, the lines after them, their hashes."""
+        self.hashes = span_hashes(self.data, self.starts, self.ends - 1)
+        self.low = _chunk_starts(self.hashes, self.doc)
+        self.high = np.append(self.low[1:], len(self.starts))
+        self.several = self.high - self.low > 1  # a single line is no chunk
+        self.chunks = span_hashes(self.hashes, self.low, self.high)
+        return self
 
     def candidates(self, table: np.ndarray, min_words: int):
-        """(document, compared bytes, first line) of marked chunks.  Those whose
-        adjoining marked lines have fewer than ``min_words`` words in all are
+        """(document, compared bytes, first line, lines, hashes of the lines
+        before and after, nearest first) of marked chunks.  Adjoining ones that
+        have fewer than ``min_words`` words with all that they can grow by are
         left out, as nothing of them could be cut."""
         slot = self.chunks >> np.uint64(64 - TABLE_BITS)
         seen = (table[slot >> np.uint64(6)] >> (slot & np.uint64(63))) & np.uint64(1) == 1
-        low = self.low[seen]
-        doc = self.doc[low]
-        apart = (low[1:] > low[:-1] + 2) | (doc[1:] != doc[:-1])
-        starts = np.flatnonzero(np.concatenate([[True], apart])[:len(low)])
-        stops = np.append(starts[1:], len(low))[:len(starts)]
-        enough = self.halves[low[stops - 1] + 2] - self.halves[low[starts]] >= 2 * min_words
-        kept = np.repeat(enough, stops - starts)
-        low, doc = low[kept], doc[kept]
-        begins, ends = self.starts[low].tolist(), (self.ends[low + 1] - 1).tolist()
-        return doc, [self.blob[a:b] for a, b in zip(begins, ends)], low - self.first[doc]
+        at = np.flatnonzero(seen & self.several)
+        doc = self.doc[self.low[at]]
+        apart = (np.diff(at) > 1) | (np.diff(doc) > 0)
+        starts = np.flatnonzero(np.concatenate([[True], apart])[:len(at)])
+        stops = np.append(starts[1:], len(at))[:len(starts)]
+        begin = np.maximum(self.low[at[starts]] - _REACH, self.first[doc[starts]])
+        end = np.minimum(self.high[at[stops - 1]] + _REACH, self.first[doc[starts] + 1])
+        #: Half words before each line; a line has at most as many words as white space.
+        halves = np.concatenate([[0], np.cumsum(_HALVES[self.data])])[np.concatenate([[0], self.ends])]
+        kept = np.repeat(halves[end] - halves[begin] >= 2 * min_words, stops - starts)
+        at, doc = at[kept], doc[kept]
+        low, high = self.low[at], self.high[at]
+        texts = [self.blob[a:b] for a, b in zip(self.starts[low].tolist(), (self.ends[high - 1] - 1).tolist())]
+        steps = np.arange(_REACH)
+        return (doc, texts, low - self.first[doc], high - low,
+                self._around(low[:, None] - 1 - steps, doc), self._around(high[:, None] + steps, doc))
+
+    def _around(self, lines: np.ndarray, doc: np.ndarray) -> pa.Array:
+        """The lines' hashes; 0 beyond the text."""
+        inside = (lines >= self.first[doc][:, None]) & (lines < self.first[doc + 1][:, None])
+        hashes = np.where(inside, self.hashes[np.where(inside, lines, 0)], np.uint64(0)).view(np.int64)
+        return pa.ListArray.from_arrays(np.arange(len(doc) + 1, dtype=np.int32) * _REACH, hashes.ravel())
 
 
 def _blocks(column: pa.Array):
     texts = utf8(column)
     for low, high in blocks(texts):
-        yield low, Lines(texts[low:high])
+        yield low, Lines(texts[low:high]).cut_chunks()
 
 
 def _repeated_table(docs: DataFrame) -> np.ndarray:
@@ -100,7 +137,7 @@ def _repeated_table(docs: DataFrame) -> np.ndarray:
     def count(batches):
         for batch in batches:
             for _, lines in _blocks(batch.column("text")):
-                chunks, n = np.unique(lines.chunks >> np.uint64(64 - _COUNT_BITS), return_counts=True)
+                chunks, n = np.unique(lines.chunks[lines.several] >> np.uint64(64 - _COUNT_BITS), return_counts=True)
                 yield pa.RecordBatch.from_pydict({"chunk": pa.array(chunks.view(np.int64)), "n": pa.array(n)})
 
     counts = docs.select("text").mapInArrow(count, "chunk long, n long")
@@ -113,12 +150,12 @@ def _repeated_table(docs: DataFrame) -> np.ndarray:
     return table
 
 
-def _without_lines(text: bytes, chunks: list[int], min_words: int) -> bytes:
-    """The text without the chunks that begin at the given lines."""
+def _without_lines(text: bytes, spans: list[tuple[int, int]], min_words: int) -> bytes:
+    """The text without the given spans of lines (first, after the last)."""
     lines = Lines([text])
     cut = np.zeros(len(lines.starts) + 2, dtype=np.int8)
-    for low in chunks:
-        cut[low + 1:low + 3] = 1
+    for low, high in spans:
+        cut[max(low, 0) + 1:min(high, len(lines.starts)) + 1] = 1
     edges = np.flatnonzero(np.diff(cut))
     kept, at = [], 0
     for a, b in zip(edges[::2].tolist(), edges[1::2].tolist()):
@@ -131,6 +168,12 @@ def _without_lines(text: bytes, chunks: list[int], min_words: int) -> bytes:
     return b"".join([*kept, text[at:]])
 
 
+def _alike(side: str):
+    """How many lines on this side of a chunk equal those of its first occurrence."""
+    return F.expr(f"coalesce(nullif(array_position(zip_with({side}, first.{side}, (a, b) -> a = b), false), 0) - 1, {_REACH})"
+                  ).cast("int")
+
+
 def remove_repeated_chunks(docs: DataFrame, key: str = "doc_id", text: str = "text",
                            min_words: int = MIN_WORDS) -> DataFrame:
     """``docs`` with all but the first occurrence of repeated passages cut from
@@ -149,31 +192,39 @@ def remove_repeated_chunks(docs: DataFrame, key: str = "doc_id", text: str = "te
         for batch in slices(batches, 2048):
             keys, rows = batch.column("key"), batch.column("row")
             for first, lines in _blocks(batch.column("text")):
-                doc, chunk, low = lines.candidates(table.value, min_words)
+                doc, chunk, low, size, before, after = lines.candidates(table.value, min_words)
                 if len(doc):
                     at = pa.array(first + doc)
                     yield pa.RecordBatch.from_pydict({
                         "key": keys.take(at), "row": rows.take(at), "chunk": pa.array(chunk, pa.binary()),
-                        "low": pa.array(low, pa.int32())})
+                        "low": pa.array(low, pa.int32()), "size": pa.array(size, pa.int32()),
+                        "before": before, "after": after})
 
-    found = texts.mapInArrow(compare, f"key {key_type}, row long, chunk binary, low int")
+    found = texts.mapInArrow(compare, f"key {key_type}, row long, chunk binary, low int, size int, "
+                                      "before array<long>, after array<long>")
     # The bytes are compared once, here.  Occurrences then find their group by a
     # 128-bit digest, and a chunk that is very common can be split over tasks.
     digest = [F.xxhash64("chunk").alias("digest"), F.xxhash64(F.lit(1), "chunk").alias("digest2")]
-    firsts = (found.groupBy("chunk").agg(F.min(F.struct("key", "row", "low")).alias("first"), F.count(F.lit(1)).alias("n"))
-              .filter("n > 1").select(*digest, F.struct("first.row", "first.low").alias("first")))
-    cuts = (found.select(*digest, "row", "low").join(firsts, ["digest", "digest2"])
-            .filter(F.struct("row", "low") != F.col("first"))
-            .groupBy("row").agg(F.collect_set("low").alias("cuts")))
+    firsts = (found.groupBy("chunk").agg(F.min(F.struct("key", "row", "low", "before", "after")).alias("first"),
+                                         F.count(F.lit(1)).alias("n"))
+              .filter("n > 1").select(*digest, "first"))
+    # The key beside the hash, since among very many rows two can share a hash.
+    cuts = (found.select(*digest, "key", "row", "low", "size", "before", "after").join(firsts, ["digest", "digest2"])
+            .filter("NOT (key <=> first.key AND row = first.row AND low = first.low)")
+            .select("key", "row", F.struct((F.col("low") - _alike("before")).alias("low"),
+                                           (F.col("low") + F.col("size") + _alike("after")).alias("high")).alias("span"))
+            .groupBy("key", "row").agg(F.collect_set("span").alias("cuts")))
 
     named = docs.select(F.struct(*docs.columns).alias("doc"), row.alias("row"))
-    marked = named.join(cuts, "row", "left").select("doc", "cuts")
+    marked = (named.join(cuts, (named["row"] == cuts["row"]) & named["doc"][key].eqNullSafe(cuts["key"]), "left")
+              .select("doc", "cuts"))
 
     def cut(batches):
         for batch in slices(batches):
             doc = batch.column("doc")
             texts, cuts = doc.field(doc.type.get_field_index(text)).to_pylist(), batch.column("cuts").to_pylist()
-            new = [t if not c else _without_lines(t.encode(), c, min_words).decode() for t, c in zip(texts, cuts)]
+            new = [t if not c else _without_lines(t.encode(), [(s["low"], s["high"]) for s in c], min_words).decode()
+                   for t, c in zip(texts, cuts)]
             yield pa.RecordBatch.from_pydict({"doc": doc, "text": pa.array(new, pa.string())})
 
     doc_type = marked.schema["doc"].dataType.simpleString()

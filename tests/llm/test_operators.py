@@ -135,8 +135,9 @@ def test_nearly_every_shared_passage_has_a_shared_chunk():
     found = 0
     for i in range(500):
         passage = words(i, 50)
-        a, b = (line_chunks.Lines([f"{words(i + j, 30)} {passage} {words(i + 2 * j, 30)}".encode()]) for j in (1000, 3000))
-        found += np.isin(a.chunks, b.chunks).any()
+        a, b = (line_chunks.Lines([f"{words(i + j, 30)} {passage} {words(i + 2 * j, 30)}".encode()]).cut_chunks()
+                for j in (1000, 3000))
+        found += np.isin(a.chunks[a.several], b.chunks[b.several]).any()
     assert found >= 490
 
 
@@ -306,3 +307,19 @@ def test_language_model_learns_context_from_texts_outside_the_sample(spark):
     scores = language_model.score_texts(docs.filter("doc_id < 200"), docs.filter("doc_id >= 200"), sample_texts=0)
     mean = scores.agg(F.avg("score"), F.avg("base_score")).first()
     assert mean[0] > mean[1] + 5
+
+
+def test_every_shared_run_of_words_stays_exactly_once(spark):
+    """Against a plain search over all runs of words of all texts."""
+    draw = random.Random(5)
+    passages = [words(i, draw.randrange(50, 120)) for i in range(20)]
+    texts = [" ".join(words(1000 + 100 * i + j, draw.randrange(40, 90)) + " " + draw.choice(passages) for j in range(3)) for i in range(60)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(4)
+    new = {r["doc_id"]: r["text"] for r in line_chunks.remove_repeated_chunks(docs).collect()}
+
+    def runs_of(n, some):
+        return Counter(tuple(w[i:i + n]) for w in map(str.split, some) for i in range(len(w) - n + 1))
+
+    assert max(runs_of(25, new.values()).values()) == 1
+    assert runs_of(1, new.values()).keys() == runs_of(1, texts).keys()
+    assert {run for run, n in runs_of(8, texts).items() if n > 1} <= runs_of(8, new.values()).keys()
