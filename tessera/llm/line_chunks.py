@@ -34,6 +34,8 @@ _COUNT_BITS = 40
 _LONGEST = 8
 #: Lines by which a repeated chunk can grow on each side.
 _REACH = 6
+#: Bytes of the hashes by which these lines are compared.
+_LINE_BYTES = 5
 #: Half words that a byte stands for: two for white space, one for the first byte of a letter of three
 #: or more bytes, as in Chinese, Japanese and Thai.
 _HALVES = 2 * byte_class((0x09, 0x0D), (0x20, 0x20)).astype(np.int64) + byte_class((0xE0, 0xF7))
@@ -95,8 +97,8 @@ class Lines:
         return self
 
     def candidates(self, table: np.ndarray, min_words: int):
-        """(document, compared bytes, first line, lines, hashes of the lines
-        before and after, nearest first) of marked chunks.  Adjoining ones that
+        """(document, compared bytes, first line, line after it, lines around as
+        ``around`` gives them) of marked chunks.  Adjoining ones that
         have fewer than ``min_words`` words with all that they can grow by are
         left out, as nothing of them could be cut."""
         slot = self.chunks >> np.uint64(64 - TABLE_BITS)
@@ -114,15 +116,19 @@ class Lines:
         at, doc = at[kept], doc[kept]
         low, high = self.low[at], self.high[at]
         texts = [self.blob[a:b] for a, b in zip(self.starts[low].tolist(), (self.ends[high - 1] - 1).tolist())]
-        steps = np.arange(_REACH)
-        return (doc, texts, low - self.first[doc], high - low,
-                self._around(low[:, None] - 1 - steps, doc), self._around(high[:, None] + steps, doc))
+        around = np.append(self.around(low, high).ravel(), np.uint8(0))
+        offsets = np.arange(len(doc) + 1, dtype=np.int32) * (2 * _REACH * _LINE_BYTES)
+        return (doc, texts, low - self.first[doc], high - self.first[doc],
+                pa.Array.from_buffers(pa.binary(), len(doc), [None, pa.py_buffer(offsets), pa.py_buffer(around)]))
 
-    def _around(self, lines: np.ndarray, doc: np.ndarray) -> pa.Array:
-        """The lines' hashes; 0 beyond the text."""
-        inside = (lines >= self.first[doc][:, None]) & (lines < self.first[doc + 1][:, None])
-        hashes = np.where(inside, self.hashes[np.where(inside, lines, 0)], np.uint64(0)).view(np.int64)
-        return pa.ListArray.from_arrays(np.arange(len(doc) + 1, dtype=np.int32) * _REACH, hashes.ravel())
+    def around(self, low: np.ndarray, high: np.ndarray) -> np.ndarray:
+        """Hash bytes of the lines before and after each span, nearest first; 0 beyond the text."""
+        steps = np.arange(_REACH)
+        lines = np.stack([low[:, None] - 1 - steps, high[:, None] + steps], 1)
+        doc = self.doc[low][:, None, None]
+        inside = (lines >= self.first[doc]) & (lines < self.first[doc + 1])
+        hashes = np.where(inside, self.hashes[np.where(inside, lines, 0)], np.uint64(0))
+        return hashes.view(np.uint8).reshape(*lines.shape, 8)[..., :_LINE_BYTES]
 
 
 def _blocks(column: pa.Array):
@@ -150,12 +156,18 @@ def _repeated_table(docs: DataFrame) -> np.ndarray:
     return table
 
 
-def _without_lines(text: bytes, spans: list[tuple[int, int]], min_words: int) -> bytes:
-    """The text without the given spans of lines (first, after the last)."""
-    lines = Lines([text])
-    cut = np.zeros(len(lines.starts) + 2, dtype=np.int8)
-    for low, high in spans:
-        cut[max(low, 0) + 1:min(high, len(lines.starts)) + 1] = 1
+def _without_chunks(text: bytes, chunks: pa.StructArray, min_words: int) -> bytes:
+    """The text without the given chunks (first line, line after it, lines around
+    the first occurrence) and the lines next to them that are repeated too."""
+    lines = Lines([text]).cut_chunks()
+    low, high, around = chunks.flatten()
+    low, high = low.to_numpy(), high.to_numpy()
+    first = np.frombuffer(b"".join(around.to_pylist()), np.uint8).reshape(-1, 2, _REACH, _LINE_BYTES)
+    alike = np.logical_and.accumulate((lines.around(low, high) == first).all(-1), -1).sum(-1)
+    ends = np.zeros(len(lines.starts) + 1, dtype=np.int64)
+    np.add.at(ends, np.maximum(low - alike[:, 0], 0), 1)
+    np.add.at(ends, np.minimum(high + alike[:, 1], len(lines.starts)), -1)
+    cut = np.concatenate([[0], np.cumsum(ends) > 0]).astype(np.int8)
     edges = np.flatnonzero(np.diff(cut))
     kept, at = [], 0
     for a, b in zip(edges[::2].tolist(), edges[1::2].tolist()):
@@ -168,12 +180,6 @@ def _without_lines(text: bytes, spans: list[tuple[int, int]], min_words: int) ->
     return b"".join([*kept, text[at:]])
 
 
-def _alike(side: str):
-    """How many lines on this side of a chunk equal those of its first occurrence."""
-    return F.expr(f"coalesce(nullif(array_position(zip_with({side}, first.{side}, (a, b) -> a = b), false), 0) - 1, {_REACH})"
-                  ).cast("int")
-
-
 def remove_repeated_chunks(docs: DataFrame, key: str = "doc_id", text: str = "text",
                            min_words: int = MIN_WORDS) -> DataFrame:
     """``docs`` with all but the first occurrence of repeated passages cut from
@@ -192,39 +198,33 @@ def remove_repeated_chunks(docs: DataFrame, key: str = "doc_id", text: str = "te
         for batch in slices(batches, 2048):
             keys, rows = batch.column("key"), batch.column("row")
             for first, lines in _blocks(batch.column("text")):
-                doc, chunk, low, size, before, after = lines.candidates(table.value, min_words)
+                doc, chunk, low, high, around = lines.candidates(table.value, min_words)
                 if len(doc):
                     at = pa.array(first + doc)
                     yield pa.RecordBatch.from_pydict({
                         "key": keys.take(at), "row": rows.take(at), "chunk": pa.array(chunk, pa.binary()),
-                        "low": pa.array(low, pa.int32()), "size": pa.array(size, pa.int32()),
-                        "before": before, "after": after})
+                        "low": pa.array(low, pa.int32()), "high": pa.array(high, pa.int32()), "around": around})
 
-    found = texts.mapInArrow(compare, f"key {key_type}, row long, chunk binary, low int, size int, "
-                                      "before array<long>, after array<long>")
+    found = texts.mapInArrow(compare, f"key {key_type}, row long, chunk binary, low int, high int, around binary")
     # The bytes are compared once, here.  Occurrences then find their group by a
     # 128-bit digest, and a chunk that is very common can be split over tasks.
     digest = [F.xxhash64("chunk").alias("digest"), F.xxhash64(F.lit(1), "chunk").alias("digest2")]
-    firsts = (found.groupBy("chunk").agg(F.min(F.struct("key", "row", "low", "before", "after")).alias("first"),
+    firsts = (found.groupBy("chunk").agg(F.min(F.struct("key", "row", "low", "around")).alias("first"),
                                          F.count(F.lit(1)).alias("n"))
               .filter("n > 1").select(*digest, "first"))
-    # The key beside the hash, since among very many rows two can share a hash.
-    cuts = (found.select(*digest, "key", "row", "low", "size", "before", "after").join(firsts, ["digest", "digest2"])
+    # The key's hash beside the row's, since among very many rows two can share one.
+    cuts = (found.select(*digest, "key", "row", "low", "high").join(firsts, ["digest", "digest2"])
             .filter("NOT (key <=> first.key AND row = first.row AND low = first.low)")
-            .select("key", "row", F.struct((F.col("low") - _alike("before")).alias("low"),
-                                           (F.col("low") + F.col("size") + _alike("after")).alias("high")).alias("span"))
-            .groupBy("key", "row").agg(F.collect_set("span").alias("cuts")))
+            .groupBy("row", F.xxhash64("key").alias("id")).agg(F.collect_set(F.struct("low", "high", "first.around")).alias("cuts")))
 
-    named = docs.select(F.struct(*docs.columns).alias("doc"), row.alias("row"))
-    marked = (named.join(cuts, (named["row"] == cuts["row"]) & named["doc"][key].eqNullSafe(cuts["key"]), "left")
-              .select("doc", "cuts"))
+    named = docs.select(F.struct(*docs.columns).alias("doc"), row.alias("row"), F.xxhash64(F.col(key)).alias("id"))
+    marked = named.join(cuts, ["row", "id"], "left").select("doc", "cuts")
 
     def cut(batches):
         for batch in slices(batches):
             doc = batch.column("doc")
-            texts, cuts = doc.field(doc.type.get_field_index(text)).to_pylist(), batch.column("cuts").to_pylist()
-            new = [t if not c else _without_lines(t.encode(), [(s["low"], s["high"]) for s in c], min_words).decode()
-                   for t, c in zip(texts, cuts)]
+            texts, cuts = doc.field(doc.type.get_field_index(text)).to_pylist(), batch.column("cuts")
+            new = [_without_chunks(t.encode(), c.values, min_words).decode() if c.is_valid else t for t, c in zip(texts, cuts)]
             yield pa.RecordBatch.from_pydict({"doc": doc, "text": pa.array(new, pa.string())})
 
     doc_type = marked.schema["doc"].dataType.simpleString()
