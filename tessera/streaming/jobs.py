@@ -6,7 +6,7 @@
 * ``daily_counts_stream``: synced phone history -> per-day question counts,
   kept current as rows arrive; unreadable days go to a quarantine table.
 * ``answer_request_stream``: question requests -> answers from a saved
-  question answering pipeline, logged with their own answer.
+  question answering pipeline and the embedding store, logged with their own answer.
 
 All read Parquet files dropped into a folder, in arrival order.  Copies are
 dropped on the entry key.  By default the key state is kept for good, so a
@@ -31,6 +31,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tessera.functions.text import regex_tokens
 from tessera.operators import history as H
+from tessera.operators.features import attach, latest_embeddings
 
 
 def _once(df: DataFrame, keys: list[str], ts: str, retention: str | None) -> DataFrame:
@@ -116,28 +117,55 @@ def current_daily_counts(spark: SparkSession, counts_dir: str) -> DataFrame:
                     F.date_format("asked_on", H.DAY_FORMAT).alias("day_text")))
 
 
+def _with_embeddings(asked: DataFrame, store: DataFrame, model_id: str, width: int, default_image: int) -> DataFrame:
+    """Each request with the vector of its image, or of the default image where
+    it names none or one without a valid vector.  Only images that the requests
+    name are looked up, and the default vector is no join partner, since most
+    requests may need it."""
+    named = asked.select("image_id").filter("image_id IS NOT NULL").distinct()
+    vectors = latest_embeddings(store.join(named, "image_id", "left_semi"), model_id, width)
+    default = latest_embeddings(store.filter(F.col("image_id") == default_image), model_id, width).first()
+    if default is None:
+        raise ValueError(f"the embedding store has no valid {model_id} vector of the default image {default_image}")
+    found = attach(asked.filter("image_id IS NOT NULL"), vectors)
+    unnamed = asked.filter("image_id IS NULL").withColumn("embedding", F.lit(None).cast("array<float>"))
+    fallback = F.array(*[F.lit(float(v)) for v in default["embedding"]])
+    return found.unionByName(unnamed).withColumn(
+        "emb", array_to_vector(F.coalesce(F.col("embedding").cast("array<double>"), fallback)))
+
+
 def answer_request_stream(spark: SparkSession, source_dir: str, sink_dir: str, checkpoint_dir: str,
-                          model_path: str, answers: list[str], default_embedding: list[float],
-                          retention: str | None = None, available_now: bool = True,
+                          model_path: str, answers: list[str], store_path: str, default_image: int,
+                          model_id: str, width: int, retention: str | None = None, available_now: bool = True,
                           schema=None) -> StreamingQuery:
     """Answer every question request with a saved question answering
     pipeline (token bag + image embedding -> answer id) and log it with its
-    own answer.  Requests carry no image, so every question is asked about
-    one default image embedding.  Scoring is stateless; only the copy check
-    keeps state."""
+    own answer.
+
+    A request may name its image in the body's ``imageId``; the others are
+    asked about ``default_image``.  Each micro-batch is joined to the embedding
+    store as it is then, so a refreshed vector is used without a restart.  Only
+    the copy check keeps state.  Every batch writes its own folder of
+    ``sink_dir``, which a replay overwrites."""
     model = PipelineModel.load(model_path)
     names = F.array(*[F.lit(a) for a in answers])
-    emb = array_to_vector(F.array(*[F.lit(float(v)) for v in default_embedding]))
     requests = _source(spark, source_dir, schema)
     once = _once(requests, ["request_id"], "received_at", retention)
-    asked = H.parse_request_fields(once).filter(
-        (F.col("endpoint") == "/") & F.col("question").isNotNull())
-    features = asked.withColumn("words", regex_tokens("question")).withColumn("emb", emb)
-    scored = model.transform(features).select(
-        "request_id", "client_id", "received_at", "question",
-        F.try_element_at(names, F.col("prediction").cast("int") + 1).alias("answer"),
-        F.to_date("received_at").alias("asked_on"))
-    writer = (scored.writeStream.format("parquet").outputMode("append")
-              .option("path", sink_dir).option("checkpointLocation", checkpoint_dir)
-              .partitionBy("asked_on"))
+    image = F.try_variant_get(F.col("_body"), "$.imageId", "long").alias("image_id")
+    asked = H.parse_request_fields(once, image).filter(
+        (F.col("endpoint") == "/") & F.col("question").isNotNull()).select(
+        "request_id", "client_id", "received_at", "question", "image_id")
+
+    def answer(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()  # read for the image ids and again for the answers
+        store = batch.sparkSession.read.parquet(store_path)
+        features = _with_embeddings(batch, store, model_id, width, default_image).withColumn("words", regex_tokens("question"))
+        model.transform(features).select(
+            "request_id", "client_id", "received_at", "question",
+            F.try_element_at(names, F.col("prediction").cast("int") + 1).alias("answer"),
+            F.to_date("received_at").alias("asked_on")).write.mode("overwrite").partitionBy("asked_on").parquet(
+            os.path.join(sink_dir, f"batch_id={batch_id}"))
+        batch.unpersist()
+
+    writer = asked.writeStream.foreachBatch(answer).option("checkpointLocation", checkpoint_dir)
     return _trigger(writer, available_now).start()

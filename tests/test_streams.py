@@ -1,9 +1,14 @@
-"""The history count stream: restarts, copies, late and unreadable entries.
+"""The streams: restarts, copies, late and unreadable entries, refreshed vectors.
 
-All history rows here are made up for the tests."""
+All history rows and requests here are made up for the tests."""
 
 import datetime as dt
 
+from pyspark.ml import Pipeline
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.feature import HashingTF, VectorAssembler
+from pyspark.ml.linalg import Vectors
+
 from tessera.operators import history as H
 from tessera.streaming import jobs
 
@@ -45,3 +50,38 @@ def test_without_a_delay_no_entry_is_late(spark, tmp_path):
     once = H.earliest_copies(spark.createDataFrame([row for rows in BATCHES for row in rows], SCHEMA))
     good, _ = H.split_readable(once)
     assert counts == {r["day_text"]: r["n_questions"] for r in H.daily_counts(good).collect()}
+
+
+def test_answers_follow_a_refreshed_vector_without_a_restart(spark, tmp_path):
+    """The made-up model answers by the image alone: 'yes' for [1, 0], 'no' for [0, 1]."""
+    landing, store, sink, saved = (str(tmp_path / name) for name in ("landing", "store", "sink", "model"))
+    rows = [(["w"], Vectors.dense(v), float(v[1])) for v in ([1.0, 0.0], [0.0, 1.0]) for _ in range(5)]
+    Pipeline(stages=[HashingTF(inputCol="words", outputCol="bow", numFeatures=4),
+                     VectorAssembler(inputCols=["bow", "emb"], outputCol="fv"),
+                     LogisticRegression(featuresCol="fv", family="multinomial")]).fit(
+        spark.createDataFrame(rows, ["words", "emb", "label"])).write().save(saved)
+
+    def embed(day, vectors):
+        spark.createDataFrame([(i, "m", v, dt.datetime(2024, 1, day)) for i, v in vectors.items()],
+                              "image_id long, model_id string, embedding array<float>, extracted_at timestamp"
+                              ).write.mode("append").parquet(store)
+
+    def ask(*requests):
+        spark.createDataFrame([(i, 1, "/", 200, dt.datetime(2024, 1, 1), body, None) for i, body in requests],
+                              "request_id long, client_id long, endpoint string, status int, received_at timestamp, "
+                              "body string, response string").coalesce(1).write.mode("append").parquet(landing)
+
+    embed(1, {1: [1.0, 0.0], 2: [0.0, 1.0], 3: [float("nan"), 1.0]})
+    ask((1, '{"question": "q"}'), (2, '{"question": "q", "imageId": 2}'), (3, '{"question": "q", "imageId": 3}'),
+        (4, '{"question": null}'), (5, "{"))
+    query = jobs.answer_request_stream(spark, landing, sink, str(tmp_path / "state"), saved, ["yes", "no"], store, 1, "m", 2,
+                                       available_now=False)
+    try:
+        query.processAllAvailable()
+        embed(2, {1: [0.0, 1.0], 2: [1.0, 0.0]})
+        ask((1, '{"question": "q"}'), (6, '{"question": "q"}'), (7, '{"question": "q", "imageId": 2}'))
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    log = sorted((r["request_id"], r["answer"]) for r in spark.read.parquet(sink).collect())
+    assert log == [(1, "yes"), (2, "no"), (3, "yes"), (6, "no"), (7, "yes")]
