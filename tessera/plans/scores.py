@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.operators import scores as S
+from tessera.operators import sketches as K
 from tessera.plans.common import output_dir, sub, write_parquet
 from tessera.tables import read_table
 
@@ -108,6 +109,19 @@ def value_histogram(spark: SparkSession, tables_dir: str, bins: int = 10) -> Dat
     return S.value_histogram(values, "value", bins)
 
 
+def run_score_quantiles(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """How the logits of every scoring run are spread, and those of all runs
+    together (``run_id`` null), to see whether a model's scores drift.
+
+    The runs' histograms are written to ``sketch``; the total is their sum, so
+    a later run can be added without reading past scores again."""
+    prepared, _ = load_scores(spark, tables_dir)
+    values = prepared.filter("scored AND run_id IS NOT NULL").select("run_id", F.explode("logit_values").alias("value"))
+    runs = write_parquet(K.sketch(values, "value", ["run_id"]), sub(output_dir(spark, "run_score_quantiles", out_dir), "sketch"))
+    total = K.merge(runs, []).withColumn("run_id", F.lit(None).cast(runs.schema["run_id"].dataType))
+    return K.quantiles(runs.unionByName(total), ["run_id"], {"p05": 0.05, "median": 0.5, "p95": 0.95})
+
+
 # ------------------------------------------------------ the same results in SQL
 
 SCORED_SQL = """
