@@ -70,6 +70,9 @@ class SequenceModel:
             state = np.where(live[:, t], hold * state + (1 - hold) * fresh, state)
         return state, x, live, steps
 
+    def descent(self) -> Descent:
+        return Descent(self)
+
     def scores(self, ids: np.ndarray, vectors: np.ndarray) -> np.ndarray:
         return self._run(*self._inputs(ids, vectors))[0] @ self.weights["choose"] + self.weights["prior"]
 
@@ -109,6 +112,7 @@ class SequenceModel:
 
 class Descent:
     """Steps sized by running means of the slopes and of their squares."""
+    batch = BATCH
 
     def __init__(self, model: SequenceModel, rate: float = RATE):
         self.model, self.rate, self.n = model, rate, 0
@@ -147,16 +151,18 @@ def _add_pieces(rows: pd.DataFrame) -> pd.DataFrame:
 
 def train_pass(examples: DataFrame, model: SequenceModel, key: str, number: int, ids: str, vector: str, label: str) -> SequenceModel:
     """The model after one more pass over ``examples``, each partition of which
-    is read in an order of its own for every pass ``number``."""
+    is read in an order of its own for every pass ``number``.  The model may be
+    of any class with ``weights`` and a ``descent`` that changes them."""
+    kind = type(model)
     shared = examples.sparkSession.sparkContext.broadcast(model.weights)
 
     def learn(batches):
-        own = SequenceModel({name: w.copy() for name, w in shared.value.items()})
-        descent, n = Descent(own), 0
+        own = kind({name: w.copy() for name, w in shared.value.items()})
+        descent, n = own.descent(), 0
         for batch in batches:
             rows = [_matrix(batch.column("ids")), _matrix(batch.column("vector")), batch.column("label").to_numpy()]
-            for at in range(0, batch.num_rows, BATCH):
-                descent.step(*[r[at:at + BATCH] for r in rows])
+            for at in range(0, batch.num_rows, descent.batch):
+                descent.step(*[r[at:at + descent.batch] for r in rows])
             n += batch.num_rows
         flat = _flat(own.weights).astype(np.float64) * n
         if n:
@@ -169,7 +175,7 @@ def train_pass(examples: DataFrame, model: SequenceModel, key: str, number: int,
     added = rows.mapInArrow(learn, pieces).groupBy("piece").applyInPandas(_add_pieces, pieces).orderBy("piece").collect()
     if not added:
         return model
-    return SequenceModel(_shaped(np.concatenate([np.frombuffer(r["weights"], np.float64) / r["n"] for r in added]), model.weights))
+    return kind(_shaped(np.concatenate([np.frombuffer(r["weights"], np.float64) / r["n"] for r in added]), model.weights))
 
 
 def train(examples: DataFrame, model: SequenceModel, key: str, passes: range, ids: str = "question_ids", vector: str = "embedding",
@@ -216,5 +222,11 @@ def save_model(spark: SparkSession, model: SequenceModel, passes: int, path: str
 
 def load_model(spark: SparkSession, path: str) -> tuple[SequenceModel, int]:
     """A saved model and the number of passes it has seen."""
+    weights, passes = load_weights(spark, path)
+    return SequenceModel(weights), passes
+
+
+def load_weights(spark: SparkSession, path: str) -> tuple[dict[str, np.ndarray], int]:
+    """The weights that ``save_model`` wrote, and the number of passes."""
     rows = spark.read.parquet(path).collect()
-    return SequenceModel({r["name"]: np.frombuffer(bytes(r["weights"]), np.float32).reshape(r["shape"]) for r in rows}), rows[0]["passes"]
+    return {r["name"]: np.frombuffer(bytes(r["weights"]), np.float32).reshape(r["shape"]) for r in rows}, rows[0]["passes"]

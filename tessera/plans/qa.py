@@ -12,14 +12,15 @@ import hashlib
 import json
 import os
 
-from pyspark.ml import Pipeline
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import HashingTF, VectorAssembler, VectorSizeHint
+import numpy as np
+from pyspark.ml import PipelineModel
 from pyspark.ml.functions import array_to_vector
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.functions.text import regex_tokens
+from tessera.operators import bag_classifier as B
 from tessera.operators import features as FS
 from tessera.operators import qa as Q
 from tessera.operators import sequence as S
@@ -41,6 +42,8 @@ IMAGE_TEMPLATE = "{split}/{split}_{id}.jpg"
 # Part of the parameters of every written dataset stage; a new layout of the
 # stage tables gets a new number so old folders are never reused.
 STAGE_VERSION = 1
+# The same for the saved answer model.
+MODEL_VERSION = 2
 
 
 class MissingEmbeddingError(RuntimeError):
@@ -266,48 +269,43 @@ def random_split_rows(spark: SparkSession, tables_dir: str, seed: int = 11) -> D
     return random_split(q, {"training": 0.7, "test": 0.3}, seed)
 
 
-def answer_model_path(spark: SparkSession, tables_dir: str, max_iter: int = 100, reg: float = 0.01,
+def answer_model_path(spark: SparkSession, tables_dir: str, passes: int = 10, reg: float = 0.01,
                       width: int = BAG_WIDTH) -> str:
     """Registry folder of the answer model trained on these tables with these
     settings (the pipeline in ``model``, its vocabularies beside it)."""
     params = {"tables": _inputs(spark, tables_dir, "vqa_questions", "vqa_annotations", "image_embeddings"),
-              "max_iter": max_iter, "reg": reg, "width": width, "version": STAGE_VERSION}
+              "passes": passes, "reg": reg, "width": width, "version": MODEL_VERSION}
     return _stage_dir(spark, "qa_answer_model", params)
 
 
-def qa_answer_model(spark: SparkSession, tables_dir: str, max_iter: int = 100, reg: float = 0.01,
+def qa_answer_model(spark: SparkSession, tables_dir: str, passes: int = 10, reg: float = 0.01,
                     width: int = BAG_WIDTH, out_dir: str | None = None) -> DataFrame:
     """Bag of question tokens plus the image embedding into a multinomial
-    logistic regression over answer ids, trained on 'train'; predictions for
-    every 'val' example.  Coefficients grow as answers x features, so all
-    tokens, however rare, are counted in ``width`` hashed slots.
+    logistic regression over answer ids, trained on 'train' in ``passes`` passes;
+    predictions for every 'val' example.  Coefficients grow as answers x features,
+    so all tokens, however rare, are counted in ``width`` hashed slots.
     The model is saved with both vocabularies and the
     batch mean accuracy on val is written."""
     out = output_dir(spark, "qa_answer_model", out_dir)
     built = build_dataset(spark, tables_dir)
     feats = attach_features(spark, tables_dir, strict=False, out_dir=out)
     words = question_tokens(spark, tables_dir).select("split", "pos", F.col("tokens").alias("words"))
-    data = (built["examples"].join(feats.select("split", "pos", "embedding"), ["split", "pos"])
-            .join(words, ["split", "pos"])
-            .withColumn("emb", array_to_vector(F.col("embedding").cast("array<double>")))
-            .withColumn("label", F.col("answer_id").cast("double")))
-    train = data.filter(F.col("split") == "train").cache()
-    pipeline = Pipeline(stages=[
-        HashingTF(inputCol="words", outputCol="bow", numFeatures=width),
-        VectorSizeHint(inputCol="emb", size=WIDTH, handleInvalid="error"),
-        VectorAssembler(inputCols=["bow", "emb"], outputCol="fv"),
-        LogisticRegression(featuresCol="fv", labelCol="label", family="multinomial",
-                           maxIter=max_iter, regParam=reg),
-    ])
-    model = pipeline.fit(train)
-    registry = answer_model_path(spark, tables_dir, max_iter, reg, width)
+    data = write_parquet(
+        built["examples"].select("split", "pos", "answer_id").join(
+            feats.select("split", "pos", "embedding").hint("merge"), ["split", "pos"]).join(words.hint("merge"), ["split", "pos"]),
+        sub(out, "examples"), partition_by="split").withColumn("emb", array_to_vector(F.col("embedding").cast("array<double>")))
+    train = data.filter("split = 'train'")
+    spread = train.select(Summarizer.metrics("mean", "std").summary(F.col("emb")).alias("s")).select("s.*").first()
+    model = B.BagModel.new(width, np.array(spread["mean"]), np.array(spread["std"]), TOP_N, reg)
+    slots = train.withColumn("slots", B.word_slots("words", width)).withColumn("slots", Q.pad_ids("slots", built["max_length"]))
+    model = PipelineModel([B.BagClassifier(S.train(slots, model, "pos", range(passes), ids="slots"))])
+    registry = answer_model_path(spark, tables_dir, passes, reg, width)
     for folder in (out, registry):
         model.write().overwrite().save(sub(folder, "model"))
         built["answers"].write.mode("overwrite").parquet(sub(folder, "answer_vocabulary"))
         built["tokens"].write.mode("overwrite").parquet(sub(folder, "question_vocabulary"))
     pred = model.transform(data.filter(F.col("split") == "val")).select(
         "pos", "answer_id", F.col("prediction").cast("int").alias("prediction"))
-    train.unpersist()
     return _report_predictions(pred, out)
 
 
