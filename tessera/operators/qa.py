@@ -30,11 +30,12 @@ def union_splits(**frames: DataFrame) -> DataFrame:
 
 
 def pair_questions_answers(questions: DataFrame, annotations: DataFrame) -> DataFrame:
-    """Question and annotation rows matched on (split, pos)."""
+    """Question and annotation rows matched on (split, pos).  Both sides grow
+    with the data, so neither is broadcast, however small its files are."""
     q = questions.select("split", "pos", "question_id", "question")
     a = annotations.select("split", "pos", "image_id",
                            F.col("multiple_choice_answer").alias("answer"))
-    return q.join(a, ["split", "pos"]).select(
+    return q.join(a.hint("merge"), ["split", "pos"]).select(
         "split", "pos", "question_id", "image_id", "question", "answer")
 
 

@@ -137,7 +137,7 @@ def build_dataset(spark: SparkSession, tables_dir: str, top_n: int = TOP_N,
         k = kept()
         enc = Q.encode_tokens(k, ["split", "pos"], "tokens",
                               token_vocab.filter(F.col("frequency").isNotNull()), unk_id)
-        return (k.select("split", "pos", "image_id", "answer_id").join(enc, ["split", "pos"])
+        return (k.select("split", "pos", "image_id", "answer_id").join(enc.hint("merge"), ["split", "pos"])
                 .select("split", "pos", "image_id", "answer_id",
                         Q.pad_ids("ids", longest).alias("question_ids")))
 
@@ -166,7 +166,7 @@ def attach_features(spark: SparkSession, tables_dir: str, model_id: str = MODEL_
     if any example has none.  Otherwise such examples are quarantined."""
     ex = build_dataset(spark, tables_dir)["examples"].select("split", "pos", "image_id")
     emb = FS.latest_embeddings(read_table(spark, tables_dir, "image_embeddings"), model_id, width)
-    joined = FS.attach(ex, emb)
+    joined = FS.attach(ex, emb.hint("merge"))
     missing = joined.filter(F.col("embedding").isNull())
     if strict:
         n = missing.count()
@@ -331,7 +331,7 @@ def question_sequence_model(spark: SparkSession, tables_dir: str, passes: int =
     built = build_dataset(spark, tables_dir)
     feats = attach_features(spark, tables_dir, strict=False, out_dir=out)
     data = write_parquet(built["examples"].select("split", "pos", "question_ids", "answer_id").join(
-        feats.select("split", "pos", "embedding"), ["split", "pos"]), sub(out, "examples"), partition_by="split")
+        feats.select("split", "pos", "embedding").hint("merge"), ["split", "pos"]), sub(out, "examples"), partition_by="split")
 
     def save(model: S.SequenceModel, number: int) -> None:
         folder = sub(out, f"pass-{number + 1}")

@@ -60,3 +60,10 @@ def test_answer_model_beats_majority(spark, sf001):
     acc = pred.agg(F.avg((F.col("prediction") == F.col("answer_id")).cast("double"))).first()[0]
     top = pred.groupBy("answer_id").count().agg(F.max("count")).first()[0]
     assert n > 0 and acc >= top / n
+
+
+def test_examples_do_not_pass_through_the_driver(spark, sf001, capsys):
+    for rows in (P.qa_pairs(spark, sf001), P.attach_features(spark, sf001, strict=False)):
+        rows.explain()
+        plan = capsys.readouterr().out
+        assert "SortMergeJoin" in plan and "Broadcast" not in plan
