@@ -1,4 +1,5 @@
 import struct
+import tracemalloc
 import zlib
 
 import numpy as np
@@ -136,3 +137,13 @@ def test_import_image_folder(spark, tmp_path):
         assert sorted(map(tuple, import_image_folder(spark, root, out).collect())) == want
         bad = {r["path"] for r in spark.read.parquet(f"{out}/quarantine").collect()}
         assert bad == {"Ros\u00e9/cut.jpg", "Sun flower!/empty.jpg"}
+
+
+def test_a_gray_model_input_takes_little_more_memory_than_its_result():
+    pixels = np.random.default_rng(6).integers(0, 256, (30, 40, 1)).astype(np.uint8)
+    tracemalloc.start()
+    got = I.model_input(pixels, 224)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert np.array_equal(got, I.resize(np.repeat(pixels, 3, axis=2), 224, 224) / 255.0)
+    assert peak < 2.5 * got.nbytes
