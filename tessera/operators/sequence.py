@@ -59,7 +59,7 @@ class SequenceModel:
         w = self.weights
         x = np.concatenate([w["tokens"][rows], (vectors @ w["vector"])[:, None]], axis=1)
         live = np.concatenate([rows > 0, np.ones((len(rows), 1), bool)], axis=1)[..., None]
-        read = x @ w["read"] + w["bias"]
+        read = (x.reshape(-1, TOKEN_WIDTH) @ w["read"] + w["bias"]).reshape(*x.shape[:2], -1)
         state, steps = np.zeros((len(rows), HIDDEN), np.float32), []
         for t in range(x.shape[1]):
             kept = state @ w["keep"]
@@ -92,18 +92,21 @@ class SequenceModel:
         out = {"choose": state.T @ chance, "prior": chance.sum(axis=0), "keep": np.zeros_like(w["keep"])}
         back = chance @ w["choose"].T
         d_read = np.zeros((*x.shape[:2], 3 * HIDDEN), np.float32)
+        d_kept = np.empty((len(rows), 3 * HIDDEN), back.dtype)
+        keep = np.ascontiguousarray(w["keep"].T)
         for t in reversed(range(x.shape[1])):
             state, hold, reset, fresh, kept = steps[t]
             here = np.where(live[:, t], back, 0)
             d_fresh = here * (1 - hold) * (1 - fresh ** 2)
-            d_gates = np.hstack([here * (state - fresh) * hold * (1 - hold), d_fresh * kept * reset * (1 - reset)])
-            d_read[:, t] = np.hstack([d_gates, d_fresh])
-            d_kept = np.hstack([d_gates, d_fresh * reset])
+            d_kept[:, :HIDDEN] = here * (state - fresh) * hold * (1 - hold)
+            d_kept[:, HIDDEN:2 * HIDDEN] = d_fresh * kept * reset * (1 - reset)
+            d_read[:, t, :2 * HIDDEN], d_read[:, t, 2 * HIDDEN:] = d_kept[:, :2 * HIDDEN], d_fresh
+            d_kept[:, 2 * HIDDEN:] = d_fresh * reset
             out["keep"] += state.T @ d_kept
-            back = np.where(live[:, t], here * hold + d_kept @ w["keep"].T, back)
+            back = np.where(live[:, t], here * hold + d_kept @ keep, back)
         flat = d_read.reshape(-1, 3 * HIDDEN)
         out["read"], out["bias"] = x.reshape(-1, TOKEN_WIDTH).T @ flat, flat.sum(axis=0)
-        d_x = d_read @ w["read"].T
+        d_x = (flat @ w["read"].T).reshape(x.shape)
         out["vector"] = vectors.T @ d_x[:, -1]
         out["tokens"] = np.zeros_like(w["tokens"])
         np.add.at(out["tokens"], rows, np.where(live[:, :-1], d_x[:, :-1], 0))
