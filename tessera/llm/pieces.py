@@ -17,8 +17,9 @@ from __future__ import annotations
 
 import os
 import re
+from collections import defaultdict
 from heapq import heapify, heappop, heappush
-from itertools import chain
+from itertools import chain, count, islice
 from operator import add
 
 import numpy as np
@@ -72,9 +73,7 @@ class PieceVocabulary:
         self.place = {piece: order[score] << 32 for piece, score in scores.items()}
         inner = any(re.search(f"[^{SPACE}]{SPACE}", piece) for piece in self.ids)
         self.words = re.compile("(?s).+" if inner else f"{SPACE}+[^{SPACE}]*|[^{SPACE}]+")
-        self.known: dict[str, tuple] = {}
-        #: Words that the library encodes otherwise.
-        self.disputed: set[str] = set()
+        self._forget()
         self._load_pairs()
 
     def _load_pairs(self):
@@ -128,8 +127,8 @@ class PieceVocabulary:
             out += [self.bytes[b] for b in symbol.encode()] if found is None else [found]
         return tuple(out)
 
-    def merge_words(self, words: list[str]) -> list[tuple[int, ...]]:
-        """``merge`` for many short words at once."""
+    def _merge_together(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of many short words, one after another, and their numbers."""
         symbols = self.numbers[np.frombuffer("".join(words).encode("utf-32-le"), dtype=np.uint32)]
         word = np.repeat(np.arange(len(words)), [len(w) for w in words])
         # The pair that begins at each symbol.
@@ -155,34 +154,88 @@ class PieceVocabulary:
         word, symbols = map(np.concatenate, zip(*done))
         order = np.argsort(word, kind="stable")
         word, symbols = word[order], symbols[order]
-        ends = np.searchsorted(word, np.arange(len(words) + 1)).tolist()
-        ids = symbols.tolist()
-        found = [tuple(ids[a:b]) for a, b in zip(ends, ends[1:])]
-        for w in np.unique(word[symbols >= self.n_ids]).tolist():
-            found[w] = tuple(chain.from_iterable(
-                [i] if i < self.n_ids else [self.bytes[b] for b in chr(i - self.n_ids).encode()] for i in found[w]))
-        return found
+        odd = symbols >= self.n_ids
+        if odd.any():
+            spelled = [[self.bytes[b] for b in chr(i - self.n_ids).encode()] for i in symbols[odd].tolist()]
+            sizes = np.ones(len(symbols), dtype=np.int64)
+            sizes[odd] = [len(s) for s in spelled]
+            word, symbols, odd = (np.repeat(x, sizes) for x in (word, symbols, odd))
+            symbols[odd] = list(chain.from_iterable(spelled))
+        return symbols, np.bincount(word, minlength=len(words))
 
-    def encode(self, texts: list[str]) -> tuple[list[list[int]], list[bool]]:
-        """The ids of whole texts, without an end token, and whether the library
-        agrees on every word of them."""
-        words = [self.words.findall(self.library.normalize(text)) for text in texts]
-        if len(self.known) > REMEMBERED:
-            self.known.clear()
-        new = set().union(*words).difference(self.known)
-        short = [w for w in new if len(w) <= REMEMBERED_CHARS]
-        if short:
-            self.known.update(zip(short, self.merge_words(short)))
-        long = new.difference(short)
-        self.known.update((w, self.merge(w)) for w in long)
+    def merge_words(self, words: list[str]) -> list[tuple[int, ...]]:
+        """``merge`` for many short words at once."""
+        ids, sizes = self._merge_together(words)
+        ends = np.cumsum(sizes).tolist()
+        ids = ids.tolist()
+        return [tuple(ids[a:b]) for a, b in zip([0, *ends], ends)]
+
+    def _forget(self):
+        """No word is known: ``known`` numbers the words, and by number there is
+        where a word's ids begin in ``known_ids``, how many they are and whether
+        the library agrees on them."""
+        self.known: dict[str, int] = defaultdict(count().__next__)
+        self.known_ids = np.zeros(0, dtype=np.int32)
+        self.starts, self.sizes, self.agreed = np.zeros(0, dtype=np.int64), np.zeros(0, dtype=np.int64), np.zeros(0, dtype=bool)
+
+    def _learn(self, words: list[str]) -> tuple[list[str], int]:
+        """Encode new words, which have the next numbers.  Returns the long ones,
+        whose ids come last, and where those begin."""
+        is_long = np.fromiter(map(len, words), np.int64, len(words)) > REMEMBERED_CHARS
+        short = [w for w in words if len(w) <= REMEMBERED_CHARS]
+        long = [w for w in words if len(w) > REMEMBERED_CHARS]
+        ids, sizes = self._merge_together(short) if short else (self.known_ids[:0], self.sizes[:0])
+        merged = [self.merge(w) for w in long]
+        kept = len(self.known_ids) + len(ids)
+        self.known_ids = np.concatenate([self.known_ids, ids.astype(np.int32), *[np.array(m, dtype=np.int32) for m in merged]])
+        order = np.concatenate([np.flatnonzero(~is_long), np.flatnonzero(is_long)])
+        sizes = np.concatenate([sizes, np.array([len(m) for m in merged], dtype=np.int64)])
+        starts = len(self.known_ids) - sizes.sum() + np.cumsum(sizes) - sizes
+        agreed = self._agreed([*short, *long], starts, sizes)
+        for name, new in (("starts", starts), ("sizes", sizes), ("agreed", agreed)):
+            placed = np.empty_like(new)
+            placed[order] = new
+            setattr(self, name, np.concatenate([getattr(self, name), placed]))
+        return long, kept
+
+    def _agreed(self, words: list[str], starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+        """Whether the library encodes each word alike."""
         # The library puts the first space itself; a single one has nothing to join.
-        new = [w for w in new if w != SPACE]
-        self.disputed.update(w for w, ids in zip(new, self.library.encode([w[1:] for w in new], num_threads=1))
-                             if tuple(ids) != self.known[w])
-        out = [list(chain.from_iterable(map(self.known.__getitem__, text))) for text in words]
+        theirs = self.library.encode([w[1:] for w in words], num_threads=1)
+        agreed = np.fromiter(map(len, theirs), np.int64, len(words)) == sizes
+        if agreed.all():
+            same = np.fromiter(chain.from_iterable(theirs), np.int32, sizes.sum()) == self.known_ids[starts[0]:]
+            if same.all():
+                return agreed
+        return np.array([w == SPACE or ids == self.known_ids[a:a + n].tolist()
+                         for w, ids, a, n in zip(words, theirs, starts.tolist(), sizes.tolist())])
+
+    def encode_flat(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The ids of whole texts one after another, without end tokens, where
+        each text ends, and whether the library agrees on every word of it."""
+        words = [self.words.findall(self.library.normalize(text)) for text in texts]
+        if len(self.starts) > REMEMBERED:
+            self._forget()
+        ends = np.cumsum([0, *map(len, words)])
+        before = len(self.known)
+        numbers = np.fromiter(map(self.known.__getitem__, chain.from_iterable(words)), np.int64, ends[-1])
+        new = list(islice(reversed(self.known), len(self.known) - before))[::-1]
+        long, kept = self._learn(new) if new else ([], len(self.known_ids))
+        sizes = self.sizes[numbers]
+        to = np.concatenate([[0], np.cumsum(sizes)])
+        ids = self.known_ids[np.repeat(self.starts[numbers] - to[:-1], sizes) + np.arange(to[-1])]
+        disputes = np.concatenate([[0], np.cumsum(~self.agreed[numbers])])[ends]
+        # Long words come back too seldom to be kept.
+        self.known_ids = self.known_ids[:kept]
         for w in long:
             del self.known[w]
-        return out, [self.disputed.isdisjoint(text) if self.disputed else True for text in words]
+        return ids, to[ends[1:]], disputes[1:] == disputes[:-1]
+
+    def encode(self, texts: list[str]) -> tuple[list[list[int]], list[bool]]:
+        """The ids of whole texts, without an end token, and whether the library
+        agrees on every word of them."""
+        ids, ends, agreed = self.encode_flat(texts)
+        return [part.tolist() for part in np.split(ids, ends[:-1])], agreed.tolist()
 
 
 def encode_pieces(docs: DataFrame, vocabulary: PieceVocabulary, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -198,11 +251,13 @@ def encode_pieces(docs: DataFrame, vocabulary: PieceVocabulary, key: str = "doc_
         end = own.library.eos_id()
         for batch in slices(batches, 256):
             texts = [t or "" for t in batch.column("text").to_pylist()]
-            ids, agrees = own.encode(texts)
-            ids = [i + [end] for i in ids]
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("key"), pa.array(ids, pa.list_(pa.int32())), pa.array(own.library.decode(ids), pa.string()),
-                 pa.array(agrees)], ["key", "ids", "decoded", "agrees"])
+            ids, ends, agrees = own.encode_flat(texts)
+            ids = np.insert(ids, ends, end)
+            ends += np.arange(1, len(texts) + 1)
+            decoded = own.library.decode([part.tolist() for part in np.split(ids, ends[:-1])], num_threads=1)
+            lists = pa.ListArray.from_arrays(pa.array(np.append(0, ends), pa.int32()), pa.array(ids, pa.int32()))
+            yield pa.RecordBatch.from_arrays([batch.column("key"), lists, pa.array(decoded, pa.string()), pa.array(agrees)],
+                                             ["key", "ids", "decoded", "agrees"])
 
     narrow = docs.select(F.col(key).alias("key"), F.col(text).cast("string").alias("text"))
     kind = docs.schema[key].dataType.simpleString()

@@ -63,6 +63,18 @@ def test_known_words_are_forgotten_when_there_are_too_many(monkeypatch):
         assert len(vocabulary.known) < 12
 
 
+def test_texts_are_encoded_into_one_array_and_long_words_are_not_kept(library):
+    vocabulary = pieces.PieceVocabulary()
+    texts = [t or "" for t in TEXTS]
+    for _ in range(2):
+        ids, ends, agrees = vocabulary.encode_flat(texts)
+        assert [part.tolist() for part in np.split(ids, ends)[:-1]] == library.encode(texts) and agrees.all()
+    assert max(map(len, vocabulary.known)) <= pieces.REMEMBERED_CHARS
+    before = len(vocabulary.known_ids)
+    vocabulary.encode_flat(["y" * 5000])
+    assert len(vocabulary.known_ids) == before
+
+
 def test_a_word_that_the_library_encodes_otherwise_is_told():
     vocabulary = pieces.PieceVocabulary()
     vocabulary.pair_places[:] = pieces._NEVER
