@@ -33,6 +33,9 @@ from tessera.functions.text import regex_tokens
 from tessera.operators import history as H
 from tessera.operators.features import attach, latest_embeddings
 
+#: Files that a batch writes for a day at most.
+FILES_PER_DAY = 4
+
 
 def _once(df: DataFrame, keys: list[str], ts: str, retention: str | None) -> DataFrame:
     if retention is None:
@@ -49,6 +52,13 @@ def _trigger(writer, available_now: bool):
     return writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
 
 
+def _days_together(rows: DataFrame) -> DataFrame:
+    """The rows dealt to tasks by day, so that a batch that spans many days
+    doesn't write a file for every task and day.  A day is shared by
+    ``FILES_PER_DAY`` tasks, since a batch may be mostly one day."""
+    return rows.repartition("asked_on", F.pmod(F.xxhash64("request_id"), F.lit(FILES_PER_DAY)))
+
+
 def request_log_stream(spark: SparkSession, source_dir: str, sink_dir: str, checkpoint_dir: str,
                        retention: str | None = None, available_now: bool = True,
                        schema=None) -> StreamingQuery:
@@ -58,7 +68,7 @@ def request_log_stream(spark: SparkSession, source_dir: str, sink_dir: str, chec
     requests = _source(spark, source_dir, schema)
     once = _once(requests, ["request_id"], "received_at", retention)
     rows = H.qualifying_questions(H.parse_request_fields(once))
-    writer = (rows.writeStream.format("parquet").outputMode("append")
+    writer = (_days_together(rows).writeStream.format("parquet").outputMode("append")
               .option("path", sink_dir).option("checkpointLocation", checkpoint_dir)
               .partitionBy("asked_on"))
     return _trigger(writer, available_now).start()
@@ -160,10 +170,11 @@ def answer_request_stream(spark: SparkSession, source_dir: str, sink_dir: str, c
         batch = batch.persist()  # read for the image ids and again for the answers
         store = batch.sparkSession.read.parquet(store_path)
         features = _with_embeddings(batch, store, model_id, width, default_image).withColumn("words", regex_tokens("question"))
-        model.transform(features).select(
+        log = model.transform(features).select(
             "request_id", "client_id", "received_at", "question",
             F.try_element_at(names, F.col("prediction").cast("int") + 1).alias("answer"),
-            F.to_date("received_at").alias("asked_on")).write.mode("overwrite").partitionBy("asked_on").parquet(
+            F.to_date("received_at").alias("asked_on"))
+        _days_together(log).write.mode("overwrite").partitionBy("asked_on").parquet(
             os.path.join(sink_dir, f"batch_id={batch_id}"))
         batch.unpersist()
 

@@ -52,14 +52,18 @@ def test_without_a_delay_no_entry_is_late(spark, tmp_path):
     assert counts == {r["day_text"]: r["n_questions"] for r in H.daily_counts(good).collect()}
 
 
-def test_answers_follow_a_refreshed_vector_without_a_restart(spark, tmp_path):
-    """The made-up model answers by the image alone: 'yes' for [1, 0], 'no' for [0, 1]."""
-    landing, store, sink, saved = (str(tmp_path / name) for name in ("landing", "store", "sink", "model"))
+def save_image_model(spark, path):
     rows = [(["w"], Vectors.dense(v), float(v[1])) for v in ([1.0, 0.0], [0.0, 1.0]) for _ in range(5)]
     Pipeline(stages=[HashingTF(inputCol="words", outputCol="bow", numFeatures=4),
                      VectorAssembler(inputCols=["bow", "emb"], outputCol="fv"),
                      LogisticRegression(featuresCol="fv", family="multinomial")]).fit(
-        spark.createDataFrame(rows, ["words", "emb", "label"])).write().save(saved)
+        spark.createDataFrame(rows, ["words", "emb", "label"])).write().save(path)
+
+
+def test_answers_follow_a_refreshed_vector_without_a_restart(spark, tmp_path):
+    """The made-up model answers by the image alone: 'yes' for [1, 0], 'no' for [0, 1]."""
+    landing, store, sink, saved = (str(tmp_path / name) for name in ("landing", "store", "sink", "model"))
+    save_image_model(spark, saved)
 
     def embed(day, vectors):
         spark.createDataFrame([(i, "m", v, dt.datetime(2024, 1, day)) for i, v in vectors.items()],
@@ -85,3 +89,27 @@ def test_answers_follow_a_refreshed_vector_without_a_restart(spark, tmp_path):
         query.stop()
     log = sorted((r["request_id"], r["answer"]) for r in spark.read.parquet(sink).collect())
     assert log == [(1, "yes"), (2, "no"), (3, "yes"), (6, "no"), (7, "yes")]
+
+
+def test_a_day_is_not_written_in_a_file_for_every_task(spark, tmp_path):
+    landing, store, saved = (str(tmp_path / name) for name in ("landing", "store", "model"))
+    save_image_model(spark, saved)
+    spark.createDataFrame([(1, "m", [0.0, 1.0], dt.datetime(2024, 1, 1))],
+                          "image_id long, model_id string, embedding array<float>, extracted_at timestamp").write.parquet(store)
+    spark.createDataFrame([(i, 1, "/", 200, dt.datetime(2024, 1, 1 + i % 3), '{"question": "q"}', None) for i in range(300)],
+                          "request_id long, client_id long, endpoint string, status int, received_at timestamp, "
+                          "body string, response string").write.parquet(landing)
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "16")
+    try:
+        for query in (jobs.request_log_stream(spark, landing, str(tmp_path / "log"), str(tmp_path / "log_state")),
+                      jobs.answer_request_stream(spark, landing, str(tmp_path / "answers"), str(tmp_path / "answer_state"), saved,
+                                                 ["yes", "no"], store, 1, "m", 2)):
+            query.awaitTermination()
+            assert query.exception() is None
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    for sink in ("log", "answers"):
+        assert spark.read.parquet(str(tmp_path / sink)).select("request_id").distinct().count() == 300
+        days = [len(list(day.glob("*.parquet"))) for day in (tmp_path / sink).rglob("asked_on=*")]
+        assert len(days) == 3 and max(days) <= 4
