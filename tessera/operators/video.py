video_keyframes: move keypoints once per step, export one file a video

Symptom: From a few thousand frames on, shuffled data grew faster than the keypoints, and the export wrote a file for every task and video.
Evidence: On ten times the large input's keypoints the list of frame pairs was too long to broadcast, so both joins with it shuffled all descriptors again: 129 MB became 1,901 MB.
Fix: Keypoints are dealt by frame before copies are removed, and the join finds them in place. A rebalance by video comes before the export.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1211 -> 516 s, shuffle 1.29 -> 1.31 GB, spill 0.00 -> 0.00 GB, read 0.16 -> 0.16 GB, longest task 44 -> 16 s, peak JVM execution memory of a task 138 -> 138 MB; at 6 GB of input CPU 7740 -> 1473 s, shuffle 11.40 -> 7.87 GB, spill 0.00 -> 0.00 GB, read 0.94 -> 0.94 GB, longest task 177 -> 20 s, peak JVM execution memory of a task 210 -> 178 MB; with hot keys, at 1 GB of input CPU 1332 -> 559 s, shuffle 1.29 -> 1.31 GB, spill 0.00 -> 0.00 GB, read 0.16 -> 0.16 GB, longest task 54 -> 16 s, peak JVM execution memory of a task 138 -> 138 MB.

@@ -40,6 +40,13 @@ def unique_keypoints(keypoints: DataFrame) -> DataFrame:
     return keypoints.dropDuplicates(["video_id", "frame_no", "keypoint_no"])
 
 
+def keypoints_by_frame(keypoints: DataFrame) -> DataFrame:
+    """The unique keypoints, dealt by frame.  A join with a list of frames finds
+    them in place and doesn't move the descriptors again when the list is too
+    long to broadcast."""
+    return unique_keypoints(keypoints.repartition("video_id", "frame_no"))
+
+
 def frame_pairs(keypoints: DataFrame) -> DataFrame:
     """Pair i of a video: its i-th present frame and the next present one,
     with the keypoint count of both frames."""
@@ -73,9 +80,8 @@ def keypoint_matches(keypoints: DataFrame, ratio: float, block: int = BLOCK) ->
     """(pairs, matches): the frame pairs, and one row per matching keypoint of
     a pair's first frame with its place (``x``, ``y``) and that of the keypoint
     it matches (``next_x``, ``next_y``)."""
-    kp = unique_keypoints(keypoints).select("video_id", "frame_no", "keypoint_no", "ts_ms", "x", "y",
-                                            "descriptor")
-    pairs = frame_pairs(kp).withColumn(
+    kp = keypoints_by_frame(keypoints).select("video_id", "frame_no", "keypoint_no", "x", "y", "descriptor")
+    pairs = frame_pairs(unique_keypoints(keypoints)).withColumn(
         "nqc", F.greatest(F.lit(1), F.ceil(F.col("nq") / block)).cast("int")).withColumn(
         "nrc", F.greatest(F.lit(1), F.ceil(F.col("nr") / block)).cast("int"))
     pairs = checkpointed(pairs)

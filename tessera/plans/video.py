@@ -39,9 +39,10 @@ def _export_keyframes(kp: DataFrame, keys: DataFrame, path: str) -> None:
     """Each keyframe's keypoints under the name '<pair_no>_<ratio>', one folder per video."""
     named = keys.withColumn("name", F.concat_ws("_", F.col("pair_no").cast("string"),
                                                 F.coalesce(F.col("ratio").cast("string"), F.lit("null"))))
-    export = V.unique_keypoints(kp).join(named.select("video_id", "frame_no", "name"),
-                                         ["video_id", "frame_no"])
-    export.write.mode("overwrite").partitionBy("video_id").parquet(path)
+    export = V.keypoints_by_frame(kp).join(named.select("video_id", "frame_no", "name"),
+                                           ["video_id", "frame_no"])
+    # A video's rows together: else every task writes a file for every video.
+    export.hint("rebalance", "video_id").write.mode("overwrite").partitionBy("video_id").parquet(path)
 
 
 def consistent_frame_matches(spark: SparkSession, tables_dir: str, ratio: float = RATIO) -> DataFrame:

@@ -60,6 +60,44 @@ def test_blocks_give_same_matches(spark):
     assert whole[0] > whole[1]
 
 
+KEYPOINTS = "video_id long, frame_no int, keypoint_no int, ts_ms long, x float, y float, descriptor array<float>"
+
+
+def test_long_frame_lists_move_keypoints_no_more_often(spark):
+    kp = spark.createDataFrame([(1, f, 0, f, 0.0, 0.0, [1.0]) for f in range(3)], KEYPOINTS)
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        _, matches = V.keypoint_matches(kp, 0.5)
+        plan = matches._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    # On each side the keypoints, the frame list and the blocks; then the merged distances.
+    assert plan.count("Exchange ") == 7
+
+
+def test_a_video_is_exported_in_one_file(spark, tmp_path):
+    rows = [(v, f, k, f, 0.0, 0.0, [float(f * k), 1.0]) for v in (1, 2, 3) for f in range(12) for k in range(3)]
+    keys = [(v, f, f, 0.5) for v in (1, 2, 3) for f in range(12)]
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        P._export_keyframes(spark.createDataFrame(rows, KEYPOINTS), spark.createDataFrame(
+            keys, "video_id long, frame_no int, pair_no int, ratio double"), str(tmp_path / "keyframes"))
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert len(list(tmp_path.glob("keyframes/video_id=*/*.parquet"))) == 3
+    assert spark.read.parquet(str(tmp_path / "keyframes")).count() == len(rows)
+
+
+def test_unknown_and_missing_values_match_nothing(spark):
+    near, far, unknown = [1.0, 1.0], [90.0, 90.0], [float("nan"), 1.0]
+    frames = [[near, far], [near, far], [near, far, unknown], [near], [near, far], [near, far]]
+    rows = [(1, f, k, f, float(k), 0.0, d) for f, found in enumerate(frames) for k, d in enumerate(found)]
+    kp = spark.createDataFrame(rows + rows[:5], KEYPOINTS)
+    got = {r["pair_no"]: r["matches"] for r in V.match_adjacent_frames(kp, 0.5).collect()}
+    assert got == {0: 2, 1: 0, 2: 0, 3: 1, 4: 2}
+
+
 def most_explained(start, end):
     """The most matches that a map through three of them fits, triple by triple."""
     full, most = np.hstack([start, np.ones((len(start), 1))]), 0
