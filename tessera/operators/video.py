video_keyframes: match small frame pairs without data frames

Symptom: Matching neighbouring frames took most of the CPU time, though a frame has few keypoints.
Evidence: On the large input 28.5 of 37.3 CPU seconds were Python's, spent on building two pandas data frames for each of 4,286 frame pairs.
Fix: The matching step takes and returns Arrow tables; distances and the ratio test are as before.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1211 -> 516 s, shuffle 1.29 -> 1.31 GB, spill 0.00 -> 0.00 GB, read 0.16 -> 0.16 GB, longest task 44 -> 16 s, peak JVM execution memory of a task 138 -> 138 MB; at 6 GB of input CPU 7740 -> 1473 s, shuffle 11.40 -> 7.87 GB, spill 0.00 -> 0.00 GB, read 0.94 -> 0.94 GB, longest task 177 -> 20 s, peak JVM execution memory of a task 210 -> 178 MB; with hot keys, at 1 GB of input CPU 1332 -> 559 s, shuffle 1.29 -> 1.31 GB, spill 0.00 -> 0.00 GB, read 0.16 -> 0.16 GB, longest task 54 -> 16 s, peak JVM execution memory of a task 138 -> 138 MB.

@@ -20,6 +20,7 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -33,6 +34,8 @@ TOLERANCE = 5.0
 FIT_MATCHES, ALL_TRIPLES = 1000, 60
 MAX_TRIPLES, TRIPLE_CHUNK = 20_000, 1024
 _PAIR_KEYS = ["video_id", "pair_no", "qc", "rc"]
+_BEST_TWO = pa.schema([("video_id", pa.int64()), ("pair_no", pa.int32()), ("keypoint_no", pa.int32()),
+                       *((name, pa.float64()) for name in ("x", "y", "d1", "d2", "next_x", "next_y"))])
 
 
 def unique_keypoints(keypoints: DataFrame) -> DataFrame:
@@ -62,18 +65,24 @@ def frame_pairs(keypoints: DataFrame) -> DataFrame:
         "nq", "nr", "next_ts_ms")
 
 
-def _best_two(q: pd.DataFrame, r: pd.DataFrame) -> pd.DataFrame:
-    """Distances to the two nearest keypoints of ``r`` and the place of the nearest."""
-    keys = ["video_id", "pair_no", "keypoint_no", "x", "y"]
+def _best_two(q: pa.Table, r: pa.Table) -> pa.Table:
+    """Distances to the two nearest keypoints of ``r`` and the place of the nearest.
+    Arrow in and out: most frame pairs are so small that making data frames of
+    them would take longer than the search."""
+    best = {name: q[name].to_numpy() for name in ("video_id", "pair_no", "keypoint_no", "x", "y")}
     if len(q) == 0 or len(r) == 0:
-        return q[keys].assign(d1=np.inf, d2=np.inf, next_x=np.nan, next_y=np.nan)
-    x = np.stack([np.asarray(v, dtype=np.float64) for v in q["descriptor"].values])
-    y = np.stack([np.asarray(v, dtype=np.float64) for v in r["descriptor"].values])
-    sq = (x * x).sum(1)[:, None] - 2.0 * (x @ y.T) + (y * y).sum(1)[None, :]
-    dist = np.sqrt(np.maximum(sq, 0.0))
-    nearest = dist.argmin(axis=1)
-    d2 = np.partition(dist, 1, axis=1)[:, 1] if len(r) > 1 else np.inf
-    return q[keys].assign(d1=dist.min(axis=1), d2=d2, next_x=r["x"].values[nearest], next_y=r["y"].values[nearest])
+        far, nowhere = np.full(len(q), np.inf), np.full(len(q), np.nan)
+        best |= {"d1": far, "d2": far, "next_x": nowhere, "next_y": nowhere}
+    else:
+        x, y = (np.stack(t["descriptor"].to_numpy()).astype(np.float64) for t in (q, r))
+        sq = (x * x).sum(1)[:, None] - 2.0 * (x @ y.T) + (y * y).sum(1)[None, :]
+        dist = np.sqrt(np.maximum(sq, 0.0))
+        nearest = dist.argmin(axis=1)
+        best |= {"d1": dist.min(axis=1),
+                 "d2": np.partition(dist, 1, axis=1)[:, 1] if len(r) > 1 else np.full(len(q), np.inf),
+                 "next_x": r["x"].to_numpy()[nearest], "next_y": r["y"].to_numpy()[nearest]}
+    # A distance that is not a number becomes null.
+    return pa.table([pa.array(best[f.name], f.type, from_pandas=True) for f in _BEST_TWO], schema=_BEST_TWO)
 
 
 def keypoint_matches(keypoints: DataFrame, ratio: float, block: int = BLOCK) -> tuple[DataFrame, DataFrame]:
@@ -96,7 +105,7 @@ def keypoint_matches(keypoints: DataFrame, ratio: float, block: int = BLOCK) ->
          .withColumn("rc", F.pmod("keypoint_no", "nrc"))
          .withColumn("qc", F.explode(F.sequence(F.lit(0), F.col("nqc") - 1)))
          .select(*[F.col(c).alias(c) for c in columns]))
-    best = q.groupBy(*_PAIR_KEYS).cogroup(r.groupBy(*_PAIR_KEYS)).applyInPandas(
+    best = q.groupBy(*_PAIR_KEYS).cogroup(r.groupBy(*_PAIR_KEYS)).applyInArrow(
         _best_two, "video_id long, pair_no int, keypoint_no int, x double, y double, "
                    "d1 double, d2 double, next_x double, next_y double")
     merged = best.groupBy("video_id", "pair_no", "keypoint_no").agg(
